@@ -147,3 +147,66 @@ WHERE lower(actor) LIKE '%nurse%' AND action = 'predict_disease'
   AND "timestamp" >= TIMESTAMP '2024-03-01' AND "timestamp" <= TIMESTAMP '2024-06-30'
 ORDER BY "timestamp" DESC, id DESC LIMIT 100
 """
+
+SEARCH_PATIENTS_SQL = f"""
+WITH r AS ({PATIENT_ROLLUP_SQL.replace("coalesce(agg.n, 0)", "coalesce(agg.n, 0) AS n_assessments").replace("w.risk_prob, w.risk_level", "w.risk_prob AS risk_prob, w.risk_level").replace("coalesce(agg.pred, 0), l.disease", "coalesce(agg.pred, 0) AS prediction, l.disease AS latest_disease")})
+SELECT id, hn, name, n_assessments, risk_prob, prediction, latest_disease FROM r
+WHERE lower(name) LIKE '%hn-00%' OR lower(hn) LIKE '%hn-00%'
+"""
+
+BACKFILL_ASSESSMENTS_SQL = """
+WITH m AS (SELECT coalesce(max(id), 0) AS mx FROM assessments),
+missing AS (
+  SELECT p.* FROM patients p
+  WHERE p.risk_prob IS NOT NULL AND NOT EXISTS (SELECT 1 FROM assessments a WHERE a.patient_id = p.id))
+SELECT id, patient_id, disease, risk_prob, risk_level, prediction, glucose, bmi, note, created_at, false
+FROM assessments
+UNION ALL
+SELECT m.mx + row_number() OVER (ORDER BY missing.id), missing.id,
+  CASE WHEN trim(coalesce(missing.disease, '')) = '' THEN 'diabetes' ELSE missing.disease END,
+  missing.risk_prob, missing.risk_level, missing.prediction, missing.glucose, missing.bmi,
+  missing.note, missing.created_at, true
+FROM missing, m
+"""
+
+PACK_KEY_FEATURES_SQL = """
+SELECT id, CASE WHEN glucose IS NULL AND bmi IS NULL THEN NULL ELSE
+  '{' || concat_ws(',', CASE WHEN glucose IS NOT NULL THEN '"Glucose":' || CAST(glucose AS VARCHAR) END,
+                        CASE WHEN bmi IS NOT NULL THEN '"BMI":' || CAST(bmi AS VARCHAR) END) || '}' END
+FROM assessments WHERE disease = 'diabetes'
+"""
+
+RESOLVE_DISEASE_LABEL_SQL = """
+WITH n(k, th) AS (VALUES ('diabetes', 'เบาหวาน'), ('heart', 'โรคหัวใจ'),
+  ('stroke', 'โรคหลอดเลือดสมอง'), ('breast_cancer', 'มะเร็งเต้านม'), ('liver', 'โรคตับ'),
+  ('ckd', 'โรคไตเรื้อรัง')),
+a AS (
+  SELECT id, disease, coalesce(note, '') AS note,
+    coalesce(disease, '') <> '' AS has_key,
+    starts_with(coalesce(note, ''), '[') AND strpos(coalesce(note, ''), ']') > 0 AS bracket,
+    split_part(substr(coalesce(note, ''), 2), ']', 1) AS inner_text
+  FROM assessments)
+SELECT a.id,
+  CASE WHEN a.has_key AND nk.k IS NOT NULL THEN a.disease WHEN a.has_key THEN 'diabetes'
+       WHEN a.bracket THEN nn.k ELSE 'diabetes' END AS key,
+  CASE WHEN a.has_key AND nk.k IS NOT NULL THEN nk.th WHEN a.has_key THEN 'เบาหวาน'
+       WHEN a.bracket THEN a.inner_text ELSE 'เบาหวาน' END,
+  (CASE WHEN a.has_key AND nk.k IS NOT NULL THEN a.disease WHEN a.has_key THEN 'diabetes'
+       WHEN a.bracket THEN nn.k ELSE 'diabetes' END) IS NOT NULL,
+  CASE WHEN a.has_key AND nk.k IS NOT NULL THEN 'key' WHEN a.has_key THEN 'default'
+       WHEN a.bracket THEN 'note' ELSE 'default' END
+FROM a LEFT JOIN n nk ON nk.k = a.disease LEFT JOIN n nn ON nn.th = a.inner_text
+"""
+
+AUDIT_EVENTS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (request_id, received_at) * FROM score_requests)
+SELECT request_id, received_at, actor,
+  CASE WHEN starts_with(actor, 'pk_') THEN 'api_key' ELSE 'user' END,
+  'predict_' || lower(regexp_replace(disease, '^\s+|\s+$', '', 'g')),
+  patient_hn,
+  CASE WHEN features IS NULL OR cardinality(features) = 0 THEN NULL ELSE
+    substr(sha256('[' || array_to_string(list_transform(list_sort(map_entries(features)),
+      lambda e: '(''' || e.key || ''', ' || coalesce(CAST(e.value AS VARCHAR), 'None') || ')'), ', ') || ']'), 1, 16) END,
+  ip_address
+FROM r
+"""
