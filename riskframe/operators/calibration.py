@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.session import cut_lineage
+
 
 def platt_targets(n_pos: int, n_neg: int) -> tuple[float, float]:
     """Smoothed targets for positives and negatives (Platt, 1999)."""
@@ -21,7 +23,7 @@ def platt_targets(n_pos: int, n_neg: int) -> tuple[float, float]:
 
 
 def calibrate_platt(df: DataFrame, by: Sequence[str], label: str = "label",
-                    score: str = "score", max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
+                    score: str = "score", max_iter: int = 100, tol: float = 1e-10) -> DataFrame:
     """Fit q = 1 / (1 + exp(a*s + b)) per group by Newton's method on the smoothed log-loss.
 
     Each Newton step is one distributed aggregate of gradient, Hessian and
@@ -31,7 +33,7 @@ def calibrate_platt(df: DataFrame, by: Sequence[str], label: str = "label",
     spark = df.sparkSession
     counts = (df.groupBy(*by, F.col(score).alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("npos"), F.count_if(F.col(label) == 0).alias("nneg")))
-    counts = counts.cache()
+    counts = cut_lineage(counts)
     totals = counts.groupBy(*by).agg(F.sum("npos").alias("n_pos"), F.sum("nneg").alias("n_neg")) \
                    .where((F.col("n_pos") > 0) & (F.col("n_neg") > 0)).collect()
     state = {}
@@ -84,7 +86,6 @@ def calibrate_platt(df: DataFrame, by: Sequence[str], label: str = "label",
             st["a"], st["b"] = st["a"] - da, st["b"] - db
             if abs(da) + abs(db) < tol * (1 + abs(st["a"]) + abs(st["b"])):
                 st["done"] = True
-    counts.unpersist()
     rows = [(*k, v["a"], v["b"], v["n_pos"], v["n_neg"]) for k, v in state.items()]
     return spark.createDataFrame(
         rows, f"{key_schema + ', ' if by else ''}a double, b double, n_pos bigint, n_neg bigint")

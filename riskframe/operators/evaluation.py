@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.ordering import latest_per_key, running_totals
 from riskframe.registry import DECISION_CUT, DIABETES
+from riskframe.session import cut_lineage
 
 SWEEP_LO = 10
 SWEEP_HI = 89
@@ -106,9 +107,13 @@ def classification_report(df: DataFrame, by: Sequence[str], label: str = "label"
 
 def score_counts(df: DataFrame, by: Sequence[str], label: str = "label",
                  score: str = "score") -> DataFrame:
-    """One row per (group, distinct score) with positive and negative counts."""
-    return df.groupBy(*by, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                      F.count_if(F.col(label) == 0).alias("neg"))
+    """One row per (group, distinct score) with positive and negative counts.
+
+    The result is checkpointed: it is small (one row per distinct score), and
+    the running sums that follow read it several times.
+    """
+    return cut_lineage(df.groupBy(*by, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                                  F.count_if(F.col(label) == 0).alias("neg")))
 
 
 def _cumulative_desc(counts: DataFrame, by: Sequence[str], score: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordering import running_totals
+from riskframe.session import cut_lineage
 
 KS_TERMS = 150
 
@@ -52,7 +53,8 @@ def ks_drift(reference: DataFrame, current: DataFrame, alpha: float = 0.05) -> D
     """
     both = reference.select("feature", "value", F.lit(1).alias("r"), F.lit(0).alias("c")) \
         .unionByName(current.select("feature", "value", F.lit(0).alias("r"), F.lit(1).alias("c")))
-    counts = both.groupBy("feature", "value").agg(F.sum("r").alias("nr"), F.sum("c").alias("nc"))
+    counts = cut_lineage(
+        both.groupBy("feature", "value").agg(F.sum("r").alias("nr"), F.sum("c").alias("nc")))
     cum = running_totals(counts, ["feature"], [("value", "asc")],
                          {"cr": F.col("nr"), "cc": F.col("nc")})
     totals = counts.groupBy("feature").agg(F.sum("nr").alias("n_ref"), F.sum("nc").alias("n_cur"))
