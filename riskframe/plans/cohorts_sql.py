@@ -165,3 +165,93 @@ x AS (SELECT id, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _CKD_NUM)},
   {", ".join(_CKD_FLAG)}, target FROM p, m)
 SELECT * FROM x WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _CKD_NUM)}
 """
+
+
+def _long(cols: list[str], table: str = "diabetes_cohort", group: str = "CAST(Outcome AS INT)") -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, {group} AS g, CAST({c} AS DOUBLE) AS x FROM {table}" for c in cols)
+
+
+def _histogram(long_sql: str, bins: int, density: bool = True) -> str:
+    dens = ",\n  coalesce(cnt.c, 0) / (grid.n * grid.width)" if density else ""
+    return f"""
+WITH long AS ({long_sql}),
+s AS (
+  SELECT feature, g, count(*) AS n,
+    CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+    CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM long GROUP BY feature, g),
+w AS (SELECT *, (hi - lo) / {bins} AS width FROM s),
+b AS (
+  SELECT l.feature, l.g, l.x, w.lo, w.width, CAST(floor((l.x - w.lo) / w.width) AS INT) AS i
+  FROM long l JOIN w ON w.feature = l.feature AND w.g = l.g),
+k AS (
+  SELECT feature, g, least(greatest(CASE WHEN x < lo + i * width THEN i - 1
+                                         WHEN x >= lo + (i + 1) * width THEN i + 1 ELSE i END, 0),
+                            {bins - 1}) AS bin
+  FROM b),
+cnt AS (SELECT feature, g, bin, count(*) AS c FROM k GROUP BY ALL),
+grid AS (SELECT w.*, CAST(r.i AS INT) AS bin FROM w, range(0, {bins}) r(i))
+SELECT grid.feature, grid.g, grid.bin, grid.lo + grid.bin * grid.width,
+  grid.lo + (grid.bin + 1) * grid.width, coalesce(cnt.c, 0){dens}
+FROM grid LEFT JOIN cnt ON cnt.feature = grid.feature AND cnt.g = grid.g AND cnt.bin = grid.bin
+"""
+
+
+CLASS_HISTOGRAM_SQL = _histogram(_long(_F8), 22)
+
+_IMPUTED = IMPUTE_BY_CLASS_SQL.replace(
+    "SELECT d.row_id, CAST(d.Pregnancies AS DOUBLE),",
+    "SELECT d.row_id, CAST(d.Pregnancies AS DOUBLE) AS Pregnancies,")
+for _c in _Z5:
+    _IMPUTED = _IMPUTED.replace(f"CASE WHEN d.{_c} = 0 THEN coalesce(m.m_{_c}, 0) ELSE d.{_c} END",
+                                f"CASE WHEN d.{_c} = 0 THEN coalesce(m.m_{_c}, 0) ELSE d.{_c} END AS {_c}")
+
+COMPARE_HISTOGRAMS_SQL = _histogram(
+    _long(_Z5, "diabetes_cohort", "'before'") + "\nUNION ALL\n"
+    + _long(_Z5, f"({_IMPUTED})", "'after'"), 30, density=False)
+
+_CURRENT = {"Pregnancies": "a.pregnancies", "Glucose": "a.glucose", "BloodPressure": "a.blood_pressure",
+            "SkinThickness": "a.skin_thickness", "Insulin": "a.insulin", "BMI": "a.bmi",
+            "DiabetesPedigree": "a.diabetes_pedigree", "Age": "CAST(p.age AS DOUBLE)"}
+
+KS_DRIFT_SQL = f"""
+WITH ref AS ({" UNION ALL ".join(f"SELECT '{c}' AS f, CAST({c} AS DOUBLE) AS v FROM diabetes_cohort" for c in _F8)}),
+cur AS ({" UNION ALL ".join(f"SELECT '{c}' AS f, {e} AS v FROM assessments a LEFT JOIN patients p ON p.id = a.patient_id WHERE a.disease = 'diabetes'" for c, e in _CURRENT.items())}),
+both_ AS (SELECT f, v, 1 AS r, 0 AS c FROM ref WHERE v IS NOT NULL
+          UNION ALL SELECT f, v, 0, 1 FROM cur WHERE v IS NOT NULL),
+cnt AS (SELECT f, v, sum(r) AS nr, sum(c) AS nc FROM both_ GROUP BY f, v),
+cum AS (SELECT f, v, sum(nr) OVER (PARTITION BY f ORDER BY v) AS cr,
+               sum(nc) OVER (PARTITION BY f ORDER BY v) AS cc FROM cnt),
+tot AS (SELECT f, sum(nr) AS n, sum(nc) AS m FROM cnt GROUP BY f),
+d AS (SELECT cum.f, tot.n, tot.m, max(abs(cr / tot.n - cc / tot.m)) AS stat
+      FROM cum JOIN tot ON tot.f = cum.f GROUP BY cum.f, tot.n, tot.m),
+l AS (SELECT *, stat * sqrt(n * m / (n + m)) AS lam FROM d WHERE n > 0 AND m > 0),
+s AS (SELECT f, least(greatest(2 * sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * exp(-2.0 * k * k * lam * lam)), 0), 1) AS pv
+      FROM l, range(1, 151) r(k) GROUP BY f),
+o AS (SELECT l.f, l.n, l.m, l.stat, CASE WHEN l.lam < 0.05 THEN 1.0 ELSE s.pv END AS p
+      FROM l JOIN s ON s.f = l.f)
+SELECT f, n, m, stat, p, p < 0.05 FROM o
+"""
+
+_CONFIRMED_NAMED = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY created_at DESC, id DESC) AS rn
+    FROM assessments WHERE disease = 'diabetes') WHERE rn = 1)
+SELECT f.id AS followup_id,
+  coalesce(a.pregnancies, 0) AS Pregnancies, coalesce(nullif(f.glucose_new, 0), a.glucose, 0) AS Glucose,
+  coalesce(a.blood_pressure, 0) AS BloodPressure, coalesce(a.skin_thickness, 0) AS SkinThickness,
+  coalesce(a.insulin, 0) AS Insulin, coalesce(nullif(f.bmi_new, 0), a.bmi, 0) AS BMI,
+  coalesce(a.diabetes_pedigree, 0) AS DiabetesPedigree, coalesce(CAST(p.age AS DOUBLE), 0) AS Age,
+  f.actual_outcome AS Outcome
+FROM followups f JOIN patients p ON p.id = f.patient_id JOIN latest a ON a.patient_id = f.patient_id
+WHERE f.actual_outcome IS NOT NULL"""
+
+MERGE_FEEDBACK_SQL = f"""
+SELECT 'original', row_id, 1, {", ".join(f"CAST({c} AS DOUBLE)" for c in _F8)}, CAST(Outcome AS INT)
+FROM diabetes_cohort
+UNION ALL
+SELECT 'followup', c.followup_id, k.copy, {", ".join(f"c.{c}" for c in _F8)}, c.Outcome
+FROM ({_CONFIRMED_NAMED}) c, (VALUES (1), (2), (3)) k(copy)
+"""

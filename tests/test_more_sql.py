@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from riskframe.plans import models, models_sql, records, records_sql
+from riskframe.plans import (cohorts, cohorts_sql, models, models_sql, records, records_sql,
+                             scores, scores_sql)
 from tests.oracle import check_against_sql
 
 CASES = [
@@ -26,3 +27,24 @@ CASES = [
 def test_matches_sql(spark, sf_small, odd_dir, module, name, statement, which):
     folder = sf_small if which == "small" else odd_dir
     check_against_sql(getattr(module, name)(spark, folder), folder, statement)
+
+
+MORE = [
+    (scores, "classification_report", scores_sql.CLASSIFICATION_REPORT_SQL),
+    (scores, "pr_curve", scores_sql.PR_CURVE_SQL),
+    (scores, "best_f1_threshold", scores_sql.BEST_F1_THRESHOLD_SQL),
+    (scores, "recall_floor_threshold", scores_sql.RECALL_FLOOR_THRESHOLD_SQL),
+    (scores, "compare_thresholds", scores_sql.COMPARE_THRESHOLDS_SQL),
+    (scores, "performance_drift", scores_sql.PERFORMANCE_DRIFT_SQL),
+    (cohorts, "class_histogram", cohorts_sql.CLASS_HISTOGRAM_SQL),
+    (cohorts, "compare_histograms", cohorts_sql.COMPARE_HISTOGRAMS_SQL),
+    (cohorts, "ks_drift", cohorts_sql.KS_DRIFT_SQL),
+    (cohorts, "merge_feedback", cohorts_sql.MERGE_FEEDBACK_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name,statement", MORE, ids=[c[1] for c in MORE])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_more_matches_sql(spark, sf_small, odd_dir, module, name, statement, which):
+    folder = sf_small if which == "small" else odd_dir
+    check_against_sql(getattr(module, name)(spark, folder), folder, statement)
