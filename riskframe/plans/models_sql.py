@@ -88,3 +88,48 @@ SELECT filename, disease, t,
   CAST(row_number() OVER (ORDER BY filename DESC) AS INT)
 FROM q
 """
+
+
+def _value(spec, h) -> str:
+    v = f"TRY_CAST(json_extract(j, '$.\"{h.key}\"') AS DOUBLE)"
+    if spec.key == "diabetes":
+        col = {"Glucose": "glucose", "BMI": "bmi"}[h.key]
+        v = f"CASE WHEN empty THEN {col} ELSE {v} END"
+    return v
+
+
+def _part(h, v) -> str:
+    return f"CASE WHEN ({v}) IS NOT NULL THEN '{h.label} ' || printf('%.{h.places}f', round_even({v}, {h.places})) END"
+
+
+_SUMMARY_CASES = " ".join(
+    f"WHEN d = '{s.key}' THEN concat_ws(' / ', {_part(s.headline[0], _value(s, s.headline[0]))}, "
+    f"{_part(s.headline[1], _value(s, s.headline[1]))})" for s in DISEASES.values())
+
+KEY_FEATURE_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT id, CASE WHEN coalesce(disease, '') = '' THEN 'diabetes' ELSE disease END AS d,
+    CASE WHEN json_valid(features_json) AND json_type(features_json) = 'OBJECT'
+         THEN CAST(features_json AS JSON) END AS j, glucose, bmi
+  FROM assessments),
+b AS (SELECT *, j IS NULL OR json_array_length(json_keys(j)) = 0 AS empty FROM a),
+c AS (SELECT id, CASE {_SUMMARY_CASES} END AS s FROM b)
+SELECT id, CASE WHEN coalesce(s, '') = '' THEN '—' ELSE s END FROM c
+"""
+
+_FEATURE_LISTS = ", ".join(
+    f"('{s.key}', [{', '.join(repr(f) for f in s.feature_names)}])" for s in DISEASES.values())
+
+MODEL_CATALOG_SQL = f"""
+WITH p AS ({_PARSED}),
+r AS (SELECT *, json_extract_string(payload, '$.trained_at') AS t FROM p WHERE ok),
+c AS (SELECT disease, arg_max(filename, (t, filename)) AS cur, count(*) AS n FROM r GROUP BY disease),
+f(disease, features) AS (VALUES {_FEATURE_LISTS})
+SELECT c.disease, c.cur, f.features,
+  CAST(json_extract(r.payload, '$.metrics.auc') AS DOUBLE),
+  CAST(json_extract(r.payload, '$.metrics.recall') AS DOUBLE),
+  CAST(json_extract(r.payload, '$.metrics.precision') AS DOUBLE),
+  CAST(json_extract(r.payload, '$.metrics.f1') AS DOUBLE),
+  CAST(json_extract(r.payload, '$.metrics.brier') AS DOUBLE), c.n
+FROM c JOIN r ON r.filename = c.cur LEFT JOIN f ON f.disease = c.disease
+"""

@@ -48,3 +48,16 @@ MORE = [
 def test_more_matches_sql(spark, sf_small, odd_dir, module, name, statement, which):
     folder = sf_small if which == "small" else odd_dir
     check_against_sql(getattr(module, name)(spark, folder), folder, statement)
+
+
+LAST = [
+    (records, "key_feature_summary", models_sql.KEY_FEATURE_SUMMARY_SQL),
+    (models, "model_catalog", models_sql.MODEL_CATALOG_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name,statement", LAST, ids=[c[1] for c in LAST])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_last_matches_sql(spark, sf_small, odd_dir, module, name, statement, which):
+    folder = sf_small if which == "small" else odd_dir
+    check_against_sql(getattr(module, name)(spark, folder), folder, statement)
