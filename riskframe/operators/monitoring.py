@@ -46,6 +46,24 @@ def long_values(df: DataFrame, cols: Sequence[tuple[str, str]], side: str) -> Da
         for name, c in cols]))).where(F.col("value").isNotNull()).withColumn("side", F.lit(side))
 
 
+def ks_from_counts(counts: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
+    """KS test per (``by``, feature) from counts (``by``, feature, value, nr, nc) of each side."""
+    keys = [*by, "feature"]
+    counts = cut_lineage(counts)
+    cum = running_totals(counts, keys, [("value", "asc")], {"cr": F.col("nr"), "cc": F.col("nc")})
+    totals = counts.groupBy(*keys).agg(F.sum("nr").alias("n_ref"), F.sum("nc").alias("n_cur"))
+    gaps = cum.join(totals, keys).select(
+        *keys, "n_ref", "n_cur",
+        F.abs(F.col("cr") / F.col("n_ref") - F.col("cc") / F.col("n_cur")).alias("gap"))
+    stat = gaps.groupBy(*keys, "n_ref", "n_cur").agg(F.max("gap").alias("statistic"))
+    n, m = F.col("n_ref"), F.col("n_cur")
+    lam = F.col("statistic") * F.sqrt(n * m / (n + m))
+    p = kolmogorov_p(lam)
+    return stat.where((n > 0) & (m > 0)).select(
+        *keys, F.col("n_ref").cast("bigint").alias("n_ref"), F.col("n_cur").cast("bigint").alias("n_cur"),
+        "statistic", p.alias("p_value"), (p < alpha).alias("drift"))
+
+
 def ks_drift(reference: DataFrame, current: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Per feature: sample sizes, KS statistic D, asymptotic p-value and drift = p < alpha.
 
@@ -53,21 +71,8 @@ def ks_drift(reference: DataFrame, current: DataFrame, alpha: float = 0.05) -> D
     """
     both = reference.select("feature", "value", F.lit(1).alias("r"), F.lit(0).alias("c")) \
         .unionByName(current.select("feature", "value", F.lit(0).alias("r"), F.lit(1).alias("c")))
-    counts = cut_lineage(
-        both.groupBy("feature", "value").agg(F.sum("r").alias("nr"), F.sum("c").alias("nc")))
-    cum = running_totals(counts, ["feature"], [("value", "asc")],
-                         {"cr": F.col("nr"), "cc": F.col("nc")})
-    totals = counts.groupBy("feature").agg(F.sum("nr").alias("n_ref"), F.sum("nc").alias("n_cur"))
-    gaps = cum.join(totals, "feature").select(
-        "feature", "n_ref", "n_cur",
-        F.abs(F.col("cr") / F.col("n_ref") - F.col("cc") / F.col("n_cur")).alias("gap"))
-    stat = gaps.groupBy("feature", "n_ref", "n_cur").agg(F.max("gap").alias("statistic"))
-    n, m = F.col("n_ref"), F.col("n_cur")
-    lam = F.col("statistic") * F.sqrt(n * m / (n + m))
-    p = kolmogorov_p(lam)
-    return stat.where((n > 0) & (m > 0)).select(
-        "feature", "n_ref", "n_cur", "statistic", p.alias("p_value"),
-        (p < alpha).alias("drift"))
+    counts = both.groupBy("feature", "value").agg(F.sum("r").alias("nr"), F.sum("c").alias("nc"))
+    return ks_from_counts(counts, (), alpha)
 
 
 def proportion_drift(reference: DataFrame, current: DataFrame, alpha: float = 0.05) -> DataFrame:

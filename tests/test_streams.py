@@ -34,3 +34,35 @@ def test_daily_requests_restart(spark, sf_small):
     rs.run_daily_requests(spark, land + "/part1", sink, ck)
     total = rs.daily_requests_result(spark, sink).agg(F.sum("requests")).first()[0]
     assert total == req.select("request_id").distinct().count()
+
+
+def _ks(a, b):
+    import numpy as np
+    a, b = np.sort(np.asarray(a, float)), np.sort(np.asarray(b, float))
+    grid = np.union1d(a, b)
+    fa = np.searchsorted(a, grid, side="right") / len(a)
+    fb = np.searchsorted(b, grid, side="right") / len(b)
+    return float(np.max(np.abs(fa - fb)))
+
+
+def test_monitor_matches_brute_force(spark, sf_small):
+    import numpy as np
+    import pandas as pd
+
+    out = streams.stream_monitor(spark, sf_small).toPandas()
+    req = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
+    req = req.drop_duplicates("request_id")
+    req = req[req.disease.str.strip().str.lower() == "diabetes"]
+    cohort = pd.read_parquet(os.path.join(sf_small, "diabetes_cohort.parquet"))
+    req["week"] = (req.event_time.dt.normalize()
+                   - pd.to_timedelta(req.event_time.dt.weekday, unit="D")).dt.date
+    checked = 0
+    for _, row in out.sample(n=min(10, len(out)), random_state=1).iterrows():
+        vals = [dict(m)[row.feature] for m in req[req.week == row.week].features
+                if m is not None and row.feature in dict(m)]
+        ref = np.round(cohort[row.feature].astype(float), 2)
+        cur = np.round(np.asarray(vals, float), 2)
+        assert row.n_cur == len(cur)
+        assert abs(row.statistic - _ks(ref, cur)) < 1e-9
+        checked += 1
+    assert checked > 0
