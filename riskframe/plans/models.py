@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import calibration, explain, features as feat, sampling
@@ -298,27 +298,52 @@ def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5) -> DataFr
                                        "cv_auc double, recall double, precision double, f1 double")
 
 
-def trial_settings(n_trials: int = 50, seed: int = 42) -> list[dict]:
+# Search space of the boosted-tree tuning: (low, high) per setting; the learning rate is log-uniform.
+SEARCH_SPACE = {"n_trees": (100, 1000), "learning_rate": (0.01, 0.3), "num_leaves": (10, 150),
+                "min_rows_per_leaf": (5, 100), "feature_fraction": (0.5, 1.0),
+                "row_fraction": (0.5, 1.0)}
+
+
+def trial_settings(n_trials: int = 50, seed: int = 42, space: dict | None = None) -> list[dict]:
     """Seeded random draws over the boosted-tree search space."""
+    sp = space or SEARCH_SPACE
     rng = random.Random(seed)
     out = []
     for t in range(1, n_trials + 1):
-        lo, hi = 0.01, 0.3
-        out.append({"trial": t, "n_trees": rng.randint(100, 1000),
+        lo, hi = sp["learning_rate"]
+        out.append({"trial": t, "n_trees": rng.randint(*sp["n_trees"]),
                     "learning_rate": float(lo * (hi / lo) ** rng.random()),
-                    "num_leaves": rng.randint(10, 150), "min_rows_per_leaf": rng.randint(5, 100),
-                    "feature_fraction": rng.uniform(0.5, 1.0), "row_fraction": rng.uniform(0.5, 1.0)})
+                    "num_leaves": rng.randint(*sp["num_leaves"]),
+                    "min_rows_per_leaf": rng.randint(*sp["min_rows_per_leaf"]),
+                    "feature_fraction": rng.uniform(*sp["feature_fraction"]),
+                    "row_fraction": rng.uniform(*sp["row_fraction"])})
     return out
 
 
+def trial_history(trials: DataFrame) -> DataFrame:
+    """Running best CV score by trial number, and the earliest trial reaching the overall best.
+
+    The table has one row per trial, so a window over all of it is small.
+    """
+    running = Window.orderBy("trial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = trials.withColumn("best_so_far", F.max("cv_auc").over(running))
+    top = trials.agg(F.min(F.struct((-F.col("cv_auc")).alias("s"), F.col("trial").alias("t")))
+                     .alias("b")).select(F.col("b.t").alias("_best"))
+    return out.crossJoin(F.broadcast(top)).withColumn("is_best", F.col("trial") == F.col("_best")) \
+              .drop("_best")
+
+
 def tune_hyperparameters(spark: SparkSession, folder: str, n_trials: int = 50, seed: int = 42,
-                         k: int = 5) -> DataFrame:
-    """Seeded random search maximising k-fold CV AUC; logs every trial and refits the best."""
+                         k: int = 5, space: dict | None = None) -> DataFrame:
+    """Seeded random search maximising k-fold CV AUC; logs every trial and refits the best.
+
+    Every (trial, fold) fit is independent, so they run concurrently.
+    """
     cohort, s = load_training_cohort(spark, folder, "diabetes")
     split = sampling.stratified_split(cohort, KEY, LABEL)
     train = split.where(F.col("split") == "train").drop("split")
     folds = sampling.stratified_folds(train, KEY, LABEL, k).cache()
-    settings = trial_settings(n_trials, seed)
+    settings = trial_settings(n_trials, seed, space)
 
     def preset_of(t):
         return BoostPreset(t["n_trees"], t["learning_rate"], t["num_leaves"],
@@ -329,28 +354,26 @@ def tune_hyperparameters(spark: SparkSession, folder: str, n_trials: int = 50, s
         return metrics(unit.raw_scores(folds.where(F.col("fold") == i), "score"))["auc"]
 
     tasks = [lambda t=t, i=i: (t["trial"], fold_auc(t, i)) for t in settings for i in range(1, k + 1)]
-    res = run_parallel(tasks)
-    per = {}
-    for trial, auc in res:
+    per: dict[int, list] = {}
+    for trial, auc in run_parallel(tasks):
         per.setdefault(trial, []).append(auc)
     rows = []
-    best = -1.0
     for t in settings:
         aucs = [a for a in per[t["trial"]] if a is not None]
-        cv = sum(aucs) / len(aucs) if aucs else None
-        best = max(best, cv if cv is not None else -1.0)
         rows.append((t["trial"], t["n_trees"], t["learning_rate"], t["num_leaves"],
-                     t["min_rows_per_leaf"], t["feature_fraction"], t["row_fraction"], cv, best))
-    top = max(rows, key=lambda r: (r[7] if r[7] is not None else -1.0, -r[0]))
-    out = [(*r, r[0] == top[0]) for r in rows]
-    unit = _fit_unit(train, s, preset_of(settings[top[0] - 1]))
+                     t["min_rows_per_leaf"], t["feature_fraction"], t["row_fraction"],
+                     sum(aucs) / len(aucs) if aucs else None))
+    trials = spark.createDataFrame(rows, "trial int, n_trees int, learning_rate double, "
+                                         "num_leaves int, min_rows_per_leaf int, "
+                                         "feature_fraction double, row_fraction double, "
+                                         "cv_auc double")
+    history = trial_history(trials).cache()
+    best = history.where("is_best").first()
+    unit = _fit_unit(train, s, preset_of(settings[best["trial"] - 1]))
     store = ms.ModelStore(spark, output_location(spark, "model_store/tuned", folder))
-    store.save(unit, {"auc": top[7]}, n_original=train.count())
+    store.save(unit, {"auc": best["cv_auc"]}, n_original=train.count())
     folds.unpersist()
-    return spark.createDataFrame(out, "trial int, n_trees int, learning_rate double, num_leaves int, "
-                                      "min_rows_per_leaf int, feature_fraction double, "
-                                      "row_fraction double, cv_auc double, best_so_far double, "
-                                      "is_best boolean")
+    return history
 
 
 def retrain_from_followups(spark: SparkSession, folder: str, min_cases: int = 5,

@@ -141,3 +141,29 @@ def test_input_hash_matches_python_text(spark):
     text = repr(sorted(m.items()))
     assert got[0] == hashlib.sha256(text.encode()).hexdigest()[:16]
     assert got[1] is None and got[2] is None
+
+
+def test_tuning_laws_on_a_small_space(spark, sf_small):
+    space = {"n_trees": (2, 3), "learning_rate": (0.05, 0.3), "num_leaves": (2, 4),
+             "min_rows_per_leaf": (1, 5), "feature_fraction": (0.5, 1.0),
+             "row_fraction": (0.5, 1.0)}
+    out = jobs.tune_hyperparameters(spark, sf_small, n_trials=3, k=2, space=space) \
+        .orderBy("trial").toPandas()
+    assert list(out.trial) == [1, 2, 3]
+    assert (out.best_so_far.diff().dropna() >= 0).all()
+    assert out.is_best.sum() == 1
+    best = out[out.is_best].iloc[0]
+    assert best.cv_auc == out.cv_auc.max() and best.trial == out[out.cv_auc == out.cv_auc.max()].trial.min()
+    assert out.n_trees.between(2, 3).all() and out.num_leaves.between(2, 4).all()
+
+
+def test_training_flow_with_a_small_preset(spark, sf_small):
+    from riskframe.plans.training import load_training_cohort, train_disease
+    cohort, s = load_training_cohort(spark, sf_small, "diabetes")
+    td = train_disease(cohort, s, BoostPreset(trees=3, learning_rate=0.1, leaves=4))
+    n = cohort.count()
+    assert td.split.n_test == math.ceil(0.2 * n) and td.split.n_train == n - td.split.n_test
+    assert td.split.oversampled
+    assert 0.0 <= td.metrics["auc"] <= 1.0 and td.model.platt is not None
+    scored = td.model.score(cohort).select("p").toPandas()
+    assert scored.p.between(0, 1).all()
