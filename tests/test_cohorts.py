@@ -144,3 +144,18 @@ def test_smote_against_brute_force(spark):
         u = float(np.dot(z - x, d) / np.dot(d, d))
         assert -1e-9 <= u <= 1 + 1e-9 and np.allclose(x + u * d, z)
         assert int(r.neighbour_id) in nn[nn.row_id == int(r.source_id)].nb_key.tolist()
+
+
+def test_neighbours_with_heavy_copies(spark):
+    rng = np.random.default_rng(5)
+    pts = [tuple(np.round(rng.random(2) * 4, 0)) for _ in range(40)]
+    pts += [(1.0, 1.0)] * 25  # a vector repeated many times
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "row_id long, a double, b double")
+    nn = sampling.nearest_neighbours(df, "row_id", ["a", "b"], 5, probe=3).toPandas()
+    arr = np.array(pts)
+    for i in range(len(pts)):
+        d = sorted((float(np.linalg.norm(arr[i] - arr[j])), j) for j in range(len(pts)) if j != i)
+        want = [j for _, j in d[:5]]
+        got = nn[nn.row_id == i].sort_values("nb_rank").nb_key.tolist()
+        assert got == want, (i, got, want)
