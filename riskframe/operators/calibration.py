@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.session import cut_lineage
+from riskframe.session import cut_lineage, ship_package
 
 
 def platt_targets(n_pos: int, n_neg: int) -> tuple[float, float]:
@@ -125,6 +125,7 @@ def calibrate_isotonic(df: DataFrame, by: Sequence[str], label: str = "label",
     Rows are first reduced to (group, distinct score, count, positives); the
     pool-adjacent-violators pass then runs per group on that reduced table.
     """
+    ship_package(df.sparkSession)
     reduced = df.groupBy(*by, F.col(score).alias("score")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("pos"))
     types = dict(reduced.dtypes)

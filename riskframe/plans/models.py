@@ -510,3 +510,21 @@ def shap_top_k(spark: SparkSession, folder: str, k: int | None = 3) -> DataFrame
 def shap_dependence(spark: SparkSession, folder: str, top: int | None = 4) -> DataFrame:
     values = shap_values(spark, folder).cache()
     return explain.shap_dependence(values, "row_id", explain.shap_global(values), top)
+
+
+def patient_report(spark: SparkSession, folder: str, top: int = 6) -> DataFrame:
+    """Report rows per patient, with the diabetes model's strongest attributions for
+    patients whose latest assessment is a diabetes one."""
+    from riskframe.operators.records import features_from_record
+    from riskframe.operators.report import patient_report as report
+    t = Tables(spark, folder)
+    model, _, table = _diabetes_explained(spark, folder)
+    feats = model.features
+    rows = features_from_record(t.assessments, t.patients)
+    filled = feat.FillValues(model.fills).apply(rows)
+    scaled = model.scaling.apply(filled.select("id", *feats,
+                                               *[F.col(c).alias(f"v_{c}") for c in feats]), feats)
+    wide = explain.shap_rows(scaled, "id", feats, [f"v_{c}" for c in feats], table)
+    att = explain.shap_top_k(wide, "id", feats, top).select(
+        F.col("id").alias("assessment_id"), "position", "feature", "value", "shap")
+    return report(t.patients, t.assessments, t.followups, att)

@@ -98,3 +98,29 @@ __all__ = [
     "build_session", "shared_dir", "ensure_checkpoint_dir", "new_output_path",
     "path_exists", "cut_lineage", "default_parallelism", "local_path", "is_local_fs",
 ]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``riskframe`` importable in Python workers that run its batch functions.
+
+    Clusters normally install the package on every node; when they have
+    not, the package is zipped once per session and added with ``addPyFile``,
+    which Spark distributes to the executors.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_riskframe_shipped", False):
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="run-riskframe-pkg-"), "riskframe.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    sc._riskframe_shipped = True

@@ -89,3 +89,19 @@ def test_pending_window(spark):
     out = followups.pending_followups(fu, p, a, as_of, 30).collect()
     assert [r.followup_id for r in out] == [0, 1, 2]
     assert [r.overdue for r in out] == [True, False, False]
+
+
+def test_report_sections(spark, sf_small):
+    from riskframe.operators.report import NOTE_CHARS, patient_report
+    from riskframe.sources.tables import Tables
+    t = Tables(spark, sf_small)
+    out = patient_report(t.patients, t.assessments, t.followups).toPandas()
+    n_patients = t.patients.count()
+    ident = out[out.section == "identity"]
+    assert len(ident) == 3 * n_patients
+    fu = out[out.section == "followup"]
+    assert fu.value.str.split(" \\| ").str[-1].str.len().max() <= NOTE_CHARS
+    for _, g in fu.groupby("patient_id"):
+        assert sorted(g.position) == list(range(1, len(g) + 1))
+    known = t.followups.join(t.patients.selectExpr("id AS patient_id"), "patient_id", "left_semi")
+    assert len(fu) == known.count()
