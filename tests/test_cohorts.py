@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -159,3 +160,21 @@ def test_neighbours_with_heavy_copies(spark):
         want = [j for _, j in d[:5]]
         got = nn[nn.row_id == i].sort_values("nb_rank").nb_key.tolist()
         assert got == want, (i, got, want)
+
+
+def test_quantiles_rank_error(spark, sf_medium):
+    import pandas as pd
+    out = jobs.cohort_quantiles_approx(spark, sf_medium).toPandas()
+    a = pd.read_parquet(os.path.join(sf_medium, "assessments.parquet"))
+    a = a[a.disease == "diabetes"]
+    assert len(out) > 0
+    for _, r in out.iterrows():
+        vals = np.sort(a[r.feature].dropna().to_numpy(float))
+        vals = vals[vals != 0]
+        assert r.n == len(vals)
+        target = math.ceil(r.q * len(vals))
+        lo = np.searchsorted(vals, r.value, side="left") + 1
+        hi = np.searchsorted(vals, r.value, side="right")
+        assert hi >= lo, "value must be one of the column's values"
+        assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else 10**9) \
+            <= 0.01 * len(vals) + 1e-9
