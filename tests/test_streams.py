@@ -66,3 +66,58 @@ def test_monitor_matches_brute_force(spark, sf_small):
         assert abs(row.statistic - _ks(ref, cur)) < 1e-9
         checked += 1
     assert checked > 0
+
+
+def _tiny_model(spark, sf_small):
+    from riskframe.plans.training import BoostPreset, load_training_cohort, train_disease
+    cohort, s = load_training_cohort(spark, sf_small, "diabetes")
+    return train_disease(cohort, s, BoostPreset(trees=3, learning_rate=0.2, leaves=4)).model
+
+
+def test_stream_score_equals_batch_and_survives_restart(spark, sf_small):
+    from riskframe.operators import scoring
+
+    model = _tiny_model(spark, sf_small)
+    models = {"diabetes": model}
+    land = tempfile.mkdtemp(prefix="land-")
+    out = tempfile.mkdtemp(prefix="out-")
+    req = spark.read.parquet(os.path.join(sf_small, "score_requests.parquet"))
+    mid = req.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY request_id)")).first()[0]
+    req.where(F.col("request_id") <= mid).write.mode("append").parquet(land)
+    res, aud, ck = (os.path.join(out, x) for x in ("results", "audit", "ck"))
+    rs.run_stream_score(spark, land, models, res, aud, ck)
+    req.where(F.col("request_id") > mid).write.mode("append").parquet(land)
+    rs.run_stream_score(spark, land, models, res, aud, ck)
+    rs.run_stream_score(spark, land, models, res, aud, ck)
+    got = rs.stream_score_result(spark, res)
+    assert got.count() == req.select("request_id").distinct().count()
+    earliest = req.groupBy("request_id").agg(
+        F.min_by(F.struct(*req.columns), F.col("received_at")).alias("r")).select("r.*")
+    want = scoring.score_requests(earliest, models)
+    cols = ["request_id", "received_at", "disease", "risk_prob", "risk_level", "prediction", "error"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == \
+        sorted(map(tuple, want.select(*cols).collect()))
+    events = spark.read.parquet(aud)
+    assert events.count() == got.count()
+    assert events.where("status = 'error'").count() == got.where("error IS NOT NULL").count()
+
+
+def test_unscorable_requests_get_errors(spark, sf_small):
+    import datetime as dt
+
+    from riskframe.operators import scoring
+
+    model = _tiny_model(spark, sf_small)
+    t = dt.datetime(2024, 1, 1)
+    # request maps made up for the test
+    rows = [(1, t, "diabetes", {"Glucose": 120.0}), (2, t, "diabetes", None),
+            (3, t, "diabetes", {}), (4, t, "diabetes", {"Glucose": float("nan")}),
+            (5, t, "flu", {"Glucose": 1.0}), (6, t, " Diabetes ", {"Glucose": 0.0})]
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, disease string, "
+                                     "features map<string,double>")
+    out = {r.request_id: r for r in scoring.score_requests(df, {"diabetes": model}).collect()}
+    assert out[1].error is None and 0 <= out[1].risk_prob <= 1
+    assert out[6].error is None and out[6].disease == "diabetes"
+    for i in (2, 3, 4):
+        assert out[i].error is not None and out[i].risk_prob is None
+    assert out[5].error == "unknown disease"
