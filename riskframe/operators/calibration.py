@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.session import cut_lineage, ship_package
+from riskframe.session import cut_lineage
 
 
 def platt_targets(n_pos: int, n_neg: int) -> tuple[float, float]:
@@ -96,47 +96,40 @@ def apply_platt(score, a, b):
     return 1.0 / (1.0 + F.exp(F.lit(a) * score + F.lit(b)))
 
 
-def _pav(group: pd.DataFrame) -> pd.DataFrame:
-    """Weighted pool-adjacent-violators over one group's distinct scores."""
-    g = group.sort_values("score")
-    y = (g["pos"] / g["n"]).to_numpy(dtype=float)
-    w = g["n"].to_numpy(dtype=float)
-    vals, wts, sizes = [], [], []
-    for yi, wi in zip(y, w):
-        vals.append(yi)
-        wts.append(wi)
-        sizes.append(1)
-        while len(vals) > 1 and vals[-2] > vals[-1]:
-            v2, w2, s2 = vals.pop(), wts.pop(), sizes.pop()
-            v1, w1, s1 = vals.pop(), wts.pop(), sizes.pop()
-            vals.append((v1 * w1 + v2 * w2) / (w1 + w2))
-            wts.append(w1 + w2)
-            sizes.append(s1 + s2)
-    fitted = np.repeat(np.array(vals), np.array(sizes))
-    out = g[[c for c in g.columns if c not in ("pos",)]].copy()
-    out["calibrated"] = np.clip(fitted, 0.0, 1.0)
-    return out
-
-
 def calibrate_isotonic(df: DataFrame, by: Sequence[str], label: str = "label",
                        score: str = "score") -> DataFrame:
     """Non-decreasing least-squares fit of labels on scores, as a score-to-probability table.
 
-    Rows are first reduced to (group, distinct score, count, positives); the
-    pool-adjacent-violators pass then runs per group on that reduced table.
+    Rows are first reduced to (group, distinct score, count, positive rate);
+    MLlib's isotonic regression, weighted by the counts, then fits each group
+    (pooling adjacent violators within partitions in parallel), which is the
+    same least-squares problem over all rows.
     """
-    ship_package(df.sparkSession)
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import IsotonicRegression
+
     reduced = df.groupBy(*by, F.col(score).alias("score")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("pos"))
-    types = dict(reduced.dtypes)
-    schema = ", ".join([f"{c} {types[c]}" for c in by] +
-                       ["score double", "n bigint", "calibrated double"])
-    if by:
-        fitted = reduced.groupBy(*by).applyInPandas(_pav, schema)
-    else:
-        fitted = reduced.groupBy(F.lit(0).alias("_g")).applyInPandas(
-            lambda g: _pav(g.drop(columns=["_g"])), schema)
-    return fitted.select(*by, "score", "n", "calibrated")
+        F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double")).alias("rate"))
+    reduced = cut_lineage(reduced)
+    groups = [tuple(r) for r in reduced.select(*by).distinct().collect()] if by else [()]
+    parts = []
+    for g in groups:
+        cond = F.lit(True)
+        for c, v in zip(by, g):
+            cond = cond & (F.col(c) == F.lit(v))
+        rows = VectorAssembler(inputCols=["score"], outputCol="_x").transform(reduced.where(cond))
+        fit = IsotonicRegression(featuresCol="_x", labelCol="rate", weightCol="n",
+                                 predictionCol="_fit", isotonic=True).fit(
+            rows.withColumn("n", F.col("n").cast("double")))
+        parts.append(fit.transform(rows).select(
+            *by, "score", "n", F.least(F.greatest("_fit", F.lit(0.0)), F.lit(1.0))
+            .alias("calibrated")))
+    if not parts:
+        return reduced.select(*by, "score", "n", F.lit(None).cast("double").alias("calibrated"))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
 
 
 def interpolate_isotonic(table: pd.DataFrame, scores: np.ndarray) -> np.ndarray:

@@ -109,3 +109,33 @@ def test_isotonic_laws(spark, sf_small):
     for d, g in t.groupby("disease"):
         rate = pairs[pairs.disease == d].label.mean()
         assert math.isclose((g.calibrated * g.n).sum() / g.n.sum(), rate, rel_tol=1e-9)
+
+
+def _pav_reference(x, y):
+    order = np.argsort(x, kind="stable")
+    xs, ys = np.asarray(x)[order], np.asarray(y, float)[order]
+    uniq = np.unique(xs)
+    vals = [ys[xs == u].mean() for u in uniq]
+    wts = [float((xs == u).sum()) for u in uniq]
+    blocks = []
+    for v, w in zip(vals, wts):
+        blocks.append([v, w, 1])
+        while len(blocks) > 1 and blocks[-2][0] > blocks[-1][0]:
+            v2, w2, n2 = blocks.pop()
+            v1, w1, n1 = blocks.pop()
+            blocks.append([(v1 * w1 + v2 * w2) / (w1 + w2), w1 + w2, n1 + n2])
+    fitted = np.repeat([b[0] for b in blocks], [b[2] for b in blocks])
+    return dict(zip(uniq, fitted))
+
+
+def test_isotonic_matches_pool_adjacent_violators(spark):
+    rng = np.random.default_rng(11)
+    s = np.round(rng.random(400), 2)
+    y = (rng.random(400) < s).astype(int)
+    df = spark.createDataFrame([("x", int(a), float(b)) for a, b in zip(y, s)],
+                               "disease string, label int, score double")
+    got = {r.score: r.calibrated for r in calibration.calibrate_isotonic(df, ["disease"]).collect()}
+    want = _pav_reference(s, y)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert math.isclose(got[k], v, abs_tol=1e-12)
