@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import calibration, evaluation as ev, features as feat, sampling
 from riskframe.operators.scoring import ScoringModel
-from riskframe.registry import DIABETES, DiseaseSpec, spec as disease_spec
+from riskframe.registry import DiseaseSpec, spec as disease_spec
+from riskframe.session import ensure_checkpoint_dir
 
 KEY = "_key"
 LABEL = "label"
@@ -148,6 +149,9 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_trees(train: DataFrame, features: Sequence[str], preset: BoostPreset,
               weight_col: str | None = "weight"):
+    """Fit boosted trees. The shared folder is registered first, so MLlib checkpoints the
+    boosting lineage every ten rounds and a lost executor never replays hundreds of them."""
+    ensure_checkpoint_dir(train.sparkSession)
     data = assemble(train, features).select("features", LABEL, *([weight_col] if weight_col else []))
     return preset.classifier(weight_col).fit(data.withColumn(LABEL, F.col(LABEL).cast("double")))
 
