@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import explain, scoring
 from riskframe.plans import models as jobs
-from riskframe.plans.training import BoostPreset, KEY, LABEL, metrics
+from riskframe.plans.training import BoostPreset
 from riskframe.registry import DIABETES
 
 FEATS = DIABETES.feature_names
