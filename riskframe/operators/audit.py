@@ -27,7 +27,9 @@ def audit_search(audit: DataFrame, actor: str | None = None, action: str | None
     ``actor`` matches as a case-insensitive substring, ``action`` exactly;
     each date bound is read as midnight at the start of that day, inclusive.
     """
-    df = unique_events(audit)
+    # replayed copies are identical rows, so filtering before removing them is exact and
+    # lets the filters reach the scan
+    df = audit
     if actor is not None:
         df = df.where(F.lower(F.col("actor")).contains(actor.lower()))
     if action is not None:
@@ -38,6 +40,7 @@ def audit_search(audit: DataFrame, actor: str | None = None, action: str | None
     if date_to is not None:
         df = df.where(F.col("timestamp") <= F.lit(dt.datetime.combine(date_to, dt.time()))
                       .cast("timestamp_ntz"))
+    df = unique_events(df)
     top = df.drop("input_hash").orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(limit)
     w = Window.orderBy(F.col("timestamp").desc(), F.col("id").desc())
     return top.select(F.row_number().over(w).alias("position"), *[c for c in top.columns])

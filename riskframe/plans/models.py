@@ -461,8 +461,9 @@ def score_by_disease(spark: SparkSession, folder: str) -> DataFrame:
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score the diabetes requests with the current diabetes model."""
     models = current_models(spark, folder, [DIABETES.key])
-    r = Tables(spark, folder).score_requests.dropDuplicates(["request_id", "received_at"])
-    r = r.where(scoring.norm_key(F.col("disease")) == DIABETES.key)
+    r = Tables(spark, folder).score_requests
+    r = r.where(scoring.norm_key(F.col("disease")) == DIABETES.key) \
+         .dropDuplicates(["request_id", "received_at"])
     return scoring.score_requests(r, models).select(
         "request_id", "received_at", "risk_prob", "risk_level", "prediction", "error")
 
