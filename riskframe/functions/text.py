@@ -35,3 +35,13 @@ def parse_number(c: Column) -> Column:
 def blank_to_null(c: Column) -> Column:
     t = F.trim(c)
     return F.when(t != "", t)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a date or naive datetime, whatever the time zones."""
+    import datetime as dt
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    else:
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    return F.lit(text).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import input_hash
-from riskframe.functions.text import norm_key
+from riskframe.functions.text import norm_key, ntz_literal
 
 
 def unique_events(audit: DataFrame) -> DataFrame:
@@ -35,11 +35,9 @@ def audit_search(audit: DataFrame, actor: str | None = None, action: str | None
     if action is not None:
         df = df.where(F.col("action") == action)
     if date_from is not None:
-        df = df.where(F.col("timestamp") >= F.lit(dt.datetime.combine(date_from, dt.time()))
-                      .cast("timestamp_ntz"))
+        df = df.where(F.col("timestamp") >= ntz_literal(date_from))
     if date_to is not None:
-        df = df.where(F.col("timestamp") <= F.lit(dt.datetime.combine(date_to, dt.time()))
-                      .cast("timestamp_ntz"))
+        df = df.where(F.col("timestamp") <= ntz_literal(date_to))
     df = unique_events(df)
     top = df.drop("input_hash").orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(limit)
     w = Window.orderBy(F.col("timestamp").desc(), F.col("id").desc())

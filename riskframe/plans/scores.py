@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.text import ntz_literal
+
 from riskframe.operators import calibration, evaluation as ev
 from riskframe.registry import DIABETES
 from riskframe.sources.tables import Tables
@@ -88,7 +90,7 @@ def calibrate_isotonic(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_drift(spark: SparkSession, folder: str, split_at: dt.datetime = SPLIT_AT) -> DataFrame:
     """Mean stored score before and after ``split_at``, per disease, and the relative change."""
     a = Tables(spark, folder).assessments.where(F.col("risk_prob").isNotNull())
-    base = F.col("created_at") < F.lit(split_at).cast("timestamp_ntz")
+    base = F.col("created_at") < ntz_literal(split_at)
     agg = a.groupBy(F.coalesce("disease", F.lit(DIABETES.key)).alias("disease")).agg(
         F.count_if(base).alias("n_base"), F.count_if(~base).alias("n_cur"),
         F.avg(F.when(base, F.col("risk_prob"))).alias("mean_base"),
@@ -103,7 +105,7 @@ def performance_drift(spark: SparkSession, folder: str,
                       split_at: dt.datetime = SPLIT_AT) -> DataFrame:
     """AUC, recall, precision and mean score per disease, baseline period against current."""
     p = pairs(spark, folder).withColumn(
-        "period", F.when(F.col("followup_at") < F.lit(split_at).cast("timestamp_ntz"),
+        "period", F.when(F.col("followup_at") < ntz_literal(split_at),
                          F.lit("baseline")).otherwise(F.lit("current")))
     by = ["disease", "period"]
     auc = ev.roc_auc(p, by)

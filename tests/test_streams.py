@@ -121,3 +121,13 @@ def test_unscorable_requests_get_errors(spark, sf_small):
     for i in (2, 3, 4):
         assert out[i].error is not None and out[i].risk_prob is None
     assert out[5].error == "unknown disease"
+
+
+def test_daily_requests_ignore_session_time_zone(spark, sf_small):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        check_against_sql(streams.stream_daily_requests(spark, sf_small), sf_small,
+                          streams_sql.STREAM_DAILY_REQUESTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
