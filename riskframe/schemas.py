@@ -55,3 +55,17 @@ DDL = {
 
 def schema(name: str) -> StructType:
     return StructType.fromDDL(DDL[name])
+
+
+def columns(name: str) -> list[str]:
+    """Column names of a table in schema order, read from its DDL without a session."""
+    names, depth, start, ddl = [], 0, 0, DDL[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0])
+            start = i + 1
+    return names
