@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,6 +66,11 @@ def model_catalog(store: DataFrame, registry_features: DataFrame) -> DataFrame:
                         for m in ("auc", "recall", "precision", "f1", "brier")], "n_versions")
 
 
+# Saves from concurrent fits append to the same metadata table; one at a time keeps the
+# file committer's temporary folders apart.
+_SAVE_LOCK = threading.Lock()
+
+
 def stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
 
@@ -88,6 +94,11 @@ class ModelStore:
 
     def save(self, model: ScoringModel, metrics: dict, n_original: int, n_followup: int = 0,
              trained_at: str | None = None) -> str:
+        with _SAVE_LOCK:
+            return self._save(model, metrics, n_original, n_followup, trained_at)
+
+    def _save(self, model: ScoringModel, metrics: dict, n_original: int, n_followup: int,
+              trained_at: str | None) -> str:
         ts = trained_at or stamp()
         version = f"model_v{ts}"
         base = f"{self.root}/{model.disease}/{version}"
