@@ -30,6 +30,7 @@ from riskframe.session import default_parallelism
 Order = Sequence[tuple[str, str]]
 SAMPLE_PER_SLICE = 50
 SAMPLE_SEED = 42
+ROWS_PER_SLICE = 100_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -75,8 +76,13 @@ def _slice_key(df: DataFrame, keys: Sequence[str], order: Order) -> Column:
 
 
 def _boundaries(df: DataFrame, key: Column, slices: int) -> list:
-    """Up to ``slices - 1`` cut points of the (key, order) space, from a seeded sample."""
+    """Cut points of the (key, order) space from a seeded sample.
+
+    The number of slices grows with the data (about ROWS_PER_SLICE rows
+    each, at most ``slices``), so small inputs need no sample at all.
+    """
     n = df.count()
+    slices = min(slices, -(-n // ROWS_PER_SLICE))
     if n == 0 or slices <= 1:
         return []
     fraction = min(1.0, SAMPLE_PER_SLICE * slices / n)

@@ -38,3 +38,13 @@ def sf_medium() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def many_slices():
+    """Cut even the small test tables into several slices, so the slice offsets are exercised."""
+    from riskframe.operators import ordering
+    before = ordering.ROWS_PER_SLICE
+    ordering.ROWS_PER_SLICE = 200
+    yield
+    ordering.ROWS_PER_SLICE = before

@@ -8,6 +8,8 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from riskframe.operators import features as feat, monitoring, profiling, sampling
 from riskframe.plans import cohorts as jobs
 from riskframe.plans import cohorts_sql as sql
@@ -178,3 +180,20 @@ def test_quantiles_rank_error(spark, sf_medium):
         assert hi >= lo, "value must be one of the column's values"
         assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else 10**9) \
             <= 0.01 * len(vals) + 1e-9
+
+
+def test_running_totals_across_slices(spark, monkeypatch):
+    from riskframe.operators import ordering
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
+    rows = [(k, i, float(i % 5)) for k in (1, 2) for i in range(60)] + [(3, 0, 1.0)]
+    rows += [(1, 1000 + i, 2.0) for i in range(200)]  # one key holds most rows
+    df = spark.createDataFrame(rows, "k long, i long, v double")
+    out = ordering.running_totals(df, ["k"], [("v", "desc"), ("i", "asc")],
+                                  {"rn": F.lit(1), "s": F.col("v")}, slices=8).toPandas()
+    pdf = df.toPandas().sort_values(["k", "v", "i"], ascending=[True, False, True])
+    pdf["rn"] = pdf.groupby("k").cumcount() + 1
+    pdf["s"] = pdf.groupby("k")["v"].cumsum()
+    got = out.sort_values(["k", "rn"]).reset_index(drop=True)
+    want = pdf.sort_values(["k", "rn"]).reset_index(drop=True)
+    assert (got[["k", "i", "rn"]].to_numpy() == want[["k", "i", "rn"]].to_numpy()).all()
+    assert np.allclose(got.s.to_numpy(), want.s.to_numpy())
