@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordering import row_number_within
+from riskframe.session import cut_lineage
 
 SEED = 42
 
@@ -109,11 +110,16 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     probe = max(probe, k)
     feats = list(features)
     pts = points.select(key, *feats)
-    ranked = row_number_within(pts, feats, [(key, "asc")], out="_dup")
+    # the k + 1 smallest keys of each distinct vector: a top-k window, which Spark limits
+    # per task before the shuffle, so a heavily repeated vector sends few rows.
+    # Point-sized intermediates are checkpointed: the eager steps below (the axis, the band
+    # width) would otherwise recompute them.
+    first_keys = Window.partitionBy(*feats).orderBy(key)
+    heads = cut_lineage(pts.withColumn("_dup", F.row_number().over(first_keys))
+                        .where(F.col("_dup") <= k + 1).drop("_dup"))
     sizes = pts.groupBy(*feats).agg(F.count(F.lit(1)).alias("_m"))
-    heads = ranked.where(F.col("_dup") <= k + 1).drop("_dup")
     firsts = heads.groupBy(*feats).agg(F.sort_array(F.collect_list(key)).alias("_ids"))
-    members = ranked.drop("_dup").join(sizes, feats)
+    members = pts.join(sizes, feats)
 
     rich = members.where(F.col("_m") - 1 >= k).join(firsts, feats).select(
         key, F.posexplode(F.slice(F.filter("_ids", lambda i: i != F.col(key)), 1, k))
@@ -123,7 +129,7 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     poor = members.where(F.col("_m") - 1 < k).select(key, *feats)
     spread = heads.agg(*[(F.max(c) - F.min(c)).alias(c) for c in feats]).first()
     axis = max(feats, key=lambda c: (spread[c] or 0.0))
-    cands = row_number_within(heads, [], [(axis, "asc"), (key, "asc")], out="_pos")
+    cands = cut_lineage(row_number_within(heads, [], [(axis, "asc"), (key, "asc")], out="_pos"))
 
     # search radius: k-th distance among nearby candidates along the axis (an upper bound)
     at = poor.join(cands.select(key, "_pos"), key, "left")
@@ -133,7 +139,8 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     cand = near.join(cands, "_pos").where(F.col(key) != F.col("_x"))
     bound = cand.groupBy("_x").agg(F.sort_array(F.collect_list(F.sqrt(_sq_dist(feats))))
                                    .alias("_ds"))
-    bound = bound.select("_x", F.element_at("_ds", F.least(F.size("_ds"), F.lit(k))).alias("_r"))
+    bound = cut_lineage(
+        bound.select("_x", F.element_at("_ds", F.least(F.size("_ds"), F.lit(k))).alias("_r")))
     width = bound.agg(F.percentile_approx("_r", 0.5)).first()[0] or 1.0
     width = max(float(width), 1e-9)
     qx = poor.join(bound, poor[key] == bound["_x"]).select(
