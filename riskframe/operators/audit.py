@@ -71,15 +71,16 @@ def audit_events(requests: DataFrame) -> DataFrame:
     """One audit event per distinct scoring call (request_id, received_at).
 
     The input is kept only as a 16-digit hash of its sorted items; API-key
-    actors arrive already cut to 8 characters plus ``...``.
+    actors arrive already cut to 8 characters plus ``...``. Copies of a call
+    are identical rows and give identical events, which ``distinct`` removes.
     """
-    r = requests.dropDuplicates(["request_id", "received_at"])
-    return r.select(
+    return requests.select(
         "request_id", F.col("received_at").alias("timestamp"), "actor",
         F.when(F.col("actor").startswith("pk_"), F.lit("api_key")).otherwise(F.lit("user"))
          .alias("actor_type"),
         F.concat(F.lit("predict_"), norm_key(F.col("disease"))).alias("action"),
-        "patient_hn", input_hash(F.col("features")).alias("input_hash"), "ip_address")
+        "patient_hn", input_hash(F.col("features")).alias("input_hash"),
+        "ip_address").distinct()
 
 
 def cut_api_key(key) -> object:

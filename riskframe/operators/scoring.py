@@ -35,37 +35,50 @@ def feature_vector(m: Column, spec: DiseaseSpec) -> Column:
     return F.array(*[F.coalesce(F.try_element_at(m, F.lit(f)), F.lit(0.0)) for f in spec.feature_names])
 
 
+def _feature_specs() -> Column:
+    """disease -> its features as (name, lo, hi) structs in registry order, as one literal map."""
+    return F.create_map(*[x for s in DISEASES.values() for x in (
+        F.lit(s.key),
+        F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.lo).alias("lo"),
+                           F.lit(f.hi).alias("hi")) for f in s.features]))])
+
+
 def features_from_map(requests: DataFrame) -> DataFrame:
-    """One ordered feature array per distinct request of a registry disease."""
-    r = requests.dropDuplicates(["request_id", "received_at"]).withColumn(
-        "disease", disease_key(F.col("disease")))
-    vec = F.lit(None).cast("array<double>")
-    for s in DISEASES.values():
-        vec = F.when(F.col("disease") == s.key, feature_vector(F.col("features"), s)).otherwise(vec)
+    """One ordered feature array per distinct request of a registry disease.
+
+    One higher-order ``transform`` over the disease's feature list keeps the
+    generated code small whatever the number of diseases.
+    """
+    r = requests.withColumn("disease", disease_key(F.col("disease")))
+    specs = F.try_element_at(_feature_specs(), F.col("disease"))
+    vec = F.transform(specs, lambda f: F.coalesce(F.try_element_at(F.col("features"), f["name"]),
+                                                  F.lit(0.0)))
+    # copies of a request are identical rows, so their outputs are too: removing repeated
+    # outputs is a hash aggregate, where removing repeated inputs (with their map) needs a sort
     return r.where(F.col("disease").isNotNull()).select(
-        "request_id", "received_at", "disease", vec.alias("features"))
+        "request_id", "received_at", "disease", vec.alias("features")).distinct()
 
 
-def violations(m: Column, spec: DiseaseSpec) -> Column:
+def violations(m: Column, specs: Column) -> Column:
     """'<feature>: missing' or '<feature>: out of range' per failing feature, in registry order."""
-    checks = []
-    for f in spec.features:
-        v = F.try_element_at(m, F.lit(f.name))
-        checks.append(F.when(v.isNull(), F.lit(f"{f.name}: missing"))
-                       .when((v < f.lo) | (v > f.hi) | F.isnan(v), F.lit(f"{f.name}: out of range")))
-    return F.array_compact(F.array(*checks))
+    def check(f):
+        v = F.try_element_at(m, f["name"])
+        return (F.when(v.isNull(), F.concat(f["name"], F.lit(": missing")))
+                 .when((v < f["lo"]) | (v > f["hi"]) | F.isnan(v),
+                       F.concat(f["name"], F.lit(": out of range"))))
+    return F.array_compact(F.transform(specs, check))
 
 
 def validate_ranges(requests: DataFrame) -> DataFrame:
     """Every violation of each request against its disease's required fields and ranges."""
-    r = requests.dropDuplicates(["request_id", "received_at"])
     k = norm_key(F.col("disease"))
-    out = F.array(F.lit("disease: unknown"))
-    for s in DISEASES.values():
-        out = F.when(k == s.key, violations(F.col("features"), s)).otherwise(out)
-    return r.select("request_id", "received_at", k.alias("disease"), out.alias("violations")) \
-            .select("request_id", "received_at", "disease",
-                    (F.size("violations") == 0).alias("valid"), "violations")
+    specs = F.try_element_at(_feature_specs(), k)
+    out = F.when(specs.isNull(), F.array(F.lit("disease: unknown"))) \
+           .otherwise(violations(F.col("features"), specs))
+    checked = requests.select("request_id", "received_at", k.alias("disease"),
+                              out.alias("violations"))
+    return checked.select("request_id", "received_at", "disease",
+                          (F.size("violations") == 0).alias("valid"), "violations").distinct()
 
 
 def risk_band(assessments: DataFrame) -> DataFrame:
