@@ -197,3 +197,25 @@ def test_running_totals_across_slices(spark, monkeypatch):
     want = pdf.sort_values(["k", "rn"]).reset_index(drop=True)
     assert (got[["k", "i", "rn"]].to_numpy() == want[["k", "i", "rn"]].to_numpy()).all()
     assert np.allclose(got.s.to_numpy(), want.s.to_numpy())
+
+
+def test_kolmogorov_p_matches_series(spark):
+    lams = [0.04, 0.3, 0.5, 0.8, 1.0, 1.36, 2.0, 3.0]
+    df = spark.createDataFrame([(x,) for x in lams], "lam double")
+    got = [r[0] for r in df.select(monitoring.kolmogorov_p(F.col("lam"))).collect()]
+    for lam, p in zip(lams, got):
+        k = np.arange(1, 2000)
+        want = 1.0 if lam < 0.05 else min(max(2 * np.sum((-1.0) ** (k - 1) * np.exp(-2 * k * k * lam * lam)), 0), 1)
+        assert abs(p - want) < 1e-9
+    assert abs(got[5] - 0.0494) < 1e-3
+
+
+def test_drift_report_uses_proportions_for_binary(spark):
+    ref = spark.createDataFrame([("flag", float(v)) for v in [0, 1] * 50] +
+                                [("x", float(v)) for v in range(100)], "feature string, value double")
+    cur = spark.createDataFrame([("flag", float(v)) for v in [1] * 80 + [0] * 20] +
+                                [("x", float(v)) for v in range(100)], "feature string, value double")
+    out = {r.feature: r for r in monitoring.drift_report(ref, cur, 2).collect()}
+    assert out["flag"].test == "z" and out["flag"].drift
+    assert out["x"].test == "ks" and not out["x"].drift
+    assert out["x"].drifted_share == 0.5 and out["x"].dataset_drift

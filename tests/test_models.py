@@ -167,3 +167,46 @@ def test_training_flow_with_a_small_preset(spark, sf_small):
     assert 0.0 <= td.metrics["auc"] <= 1.0 and td.model.platt is not None
     scored = td.model.score(cohort).select("p").toPandas()
     assert scored.p.between(0, 1).all()
+
+
+def _write_tables(spark, folder, n_cases):
+    import datetime as dt
+    t0 = dt.datetime(2024, 1, 1)
+    # patients, assessments and follow-ups made up for the test
+    spark.createDataFrame([(i, f"HN-{i}", f"P{i}", 40 + i, t0) for i in range(10)],
+                          "id bigint, hn string, name string, age int, created_at timestamp_ntz") \
+        .write.parquet(f"{folder}/patients.parquet")
+    a_rows = [(100 + i, i, "diabetes", None, 1.0, 140.0, 70.0, 20.0, 80.0, 31.0, 0.5, 0.7, "สูง", 1,
+               None, t0) for i in range(10)]
+    spark.createDataFrame(a_rows, "id bigint, patient_id bigint, disease string, features_json string, "
+                                  "pregnancies double, glucose double, blood_pressure double, "
+                                  "skin_thickness double, insulin double, bmi double, "
+                                  "diabetes_pedigree double, risk_prob double, risk_level string, "
+                                  "prediction int, note string, created_at timestamp_ntz") \
+        .write.parquet(f"{folder}/assessments.parquet")
+    f_rows = [(200 + i, i, "2024-02-01", None, "completed", (i % 2) if i < n_cases else None,
+               0.0, None, None, "nurse", t0, t0) for i in range(10)]
+    spark.createDataFrame(f_rows, "id bigint, patient_id bigint, scheduled_date string, "
+                                  "actual_date string, status string, actual_outcome int, "
+                                  "glucose_new double, bmi_new double, note string, "
+                                  "created_by string, created_at timestamp_ntz, "
+                                  "updated_at timestamp_ntz") \
+        .write.parquet(f"{folder}/followups.parquet")
+    spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001",
+                                    "diabetes_cohort.parquet")) \
+        .write.parquet(f"{folder}/diabetes_cohort.parquet")
+
+
+def test_retrain_gate_and_feedback_rows(spark):
+    from riskframe.plans import cohorts
+    four = tempfile.mkdtemp(prefix="four-")
+    _write_tables(spark, four, 4)
+    out = jobs.retrain_from_followups(spark, four).first()
+    assert out.status == "skipped" and out.n_followup == 4 and out.version is None
+    five = tempfile.mkdtemp(prefix="five-")
+    _write_tables(spark, five, 5)
+    fb = cohorts.merge_feedback(spark, five)
+    base = spark.read.parquet(f"{five}/diabetes_cohort.parquet").count()
+    assert fb.count() == base + 15
+    assert fb.where("source = 'followup'").groupBy("source_id").count() \
+             .where("count != 3").count() == 0
