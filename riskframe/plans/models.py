@@ -13,8 +13,8 @@ from riskframe.operators import calibration, explain, features as feat, sampling
 from riskframe.operators import scoring
 from riskframe.operators.followups import confirmed_cases
 from riskframe.plans.cohorts import output_location
-from riskframe.plans.training import (DEFAULT, KEY, LABEL, TUNED, BoostPreset, assemble,
-                                      fit_trees, load_training_cohort, metrics, platt,
+from riskframe.plans.training import (DEFAULT, KEY, LABEL, REGISTRY, TUNED, BoostPreset,
+                                      assemble, fit_trees, load_training_cohort, metrics, platt,
                                       prepare_split, run_parallel, stored_metrics, train_disease,
                                       tree_scores)
 from riskframe.registry import DIABETES, DISEASES
@@ -27,9 +27,10 @@ def registry_store(spark: SparkSession, folder: str) -> ms.ModelStore:
     return ms.ModelStore(spark, output_location(spark, "model_store/registry", folder))
 
 
-def _train_and_save(spark: SparkSession, folder: str, disease: str, store: ms.ModelStore):
+def _train_and_save(spark: SparkSession, folder: str, disease: str, store: ms.ModelStore,
+                    preset: BoostPreset = REGISTRY):
     cohort, s = load_training_cohort(spark, folder, disease)
-    td = train_disease(cohort, s)
+    td = train_disease(cohort, s, preset)
     version = store.save(td.model, stored_metrics(td.metrics),
                          n_original=td.split.n_train + td.split.n_test)
     td.split.release()
@@ -47,9 +48,10 @@ def current_models(spark: SparkSession, folder: str, diseases: list[str]) -> dic
     return have
 
 
-def train_disease_model(spark: SparkSession, folder: str, disease: str = "diabetes") -> DataFrame:
+def train_disease_model(spark: SparkSession, folder: str, disease: str = "diabetes",
+                        preset: BoostPreset = REGISTRY) -> DataFrame:
     """Train, calibrate, evaluate and save one disease's model as a new version."""
-    td, _ = _train_and_save(spark, folder, disease, registry_store(spark, folder))
+    td, _ = _train_and_save(spark, folder, disease, registry_store(spark, folder), preset)
     m = td.metrics
     return spark.createDataFrame(
         [(disease, td.split.n_train, td.split.n_test, td.split.oversampled, m["auc"], m["f1"],
@@ -130,21 +132,21 @@ def _fit_unit(train: DataFrame, s, preset: BoostPreset = TUNED) -> scoring.Scori
                                 scaling=scaling, trees=trees, platt=None)
 
 
-def fit_scoring_model(spark: SparkSession, folder: str) -> DataFrame:
+def fit_scoring_model(spark: SparkSession, folder: str, preset: BoostPreset = TUNED) -> DataFrame:
     """Fit the scoring unit on the training side and score every cohort row with it."""
     cohort, s = load_training_cohort(spark, folder, "diabetes")
     split = sampling.stratified_split(cohort, KEY, LABEL).cache()
-    unit = _fit_unit(split.where(F.col("split") == "train"), s)
+    unit = _fit_unit(split.where(F.col("split") == "train"), s, preset)
     out = unit.raw_scores(split, "score").select(F.col(KEY).alias("row_id"), "split", "score")
     return out
 
 
-def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
+def model_save_load(spark: SparkSession, folder: str, preset: BoostPreset = TUNED) -> DataFrame:
     """Save the scoring unit as a version, reload the current one, and score with both."""
     cohort, s = load_training_cohort(spark, folder, "diabetes")
     split = sampling.stratified_split(cohort, KEY, LABEL).cache()
     train = split.where(F.col("split") == "train")
-    unit = _fit_unit(train, s)
+    unit = _fit_unit(train, s, preset)
     test_scored = unit.raw_scores(split.where(F.col("split") == "test"), "score")
     m = metrics(test_scored)
     store = ms.ModelStore(spark, output_location(spark, "model_store/scoring", folder))
@@ -179,7 +181,8 @@ def cross_val_auc(spark: SparkSession, folder: str, k: int = 5, preset: BoostPre
     return spark.createDataFrame(rows, "fold int, n_rows bigint, auc double")
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str, default: BoostPreset = DEFAULT,
+                   tuned: BoostPreset = TUNED) -> DataFrame:
     """Logistic, default and tuned boosted trees, and the tuned model calibrated two ways, on one test split."""
     ps, s = _diabetes_split(spark, folder, oversample_below=None, weighted=True)
     feats = s.feature_names
@@ -196,7 +199,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     def boosted(preset):
         return tree_scores(fit_trees(ps.train, feats, preset), ps.test, feats).select(KEY, LABEL, "score")
 
-    lr_s, def_s, tun_s = run_parallel([logistic, lambda: boosted(DEFAULT), lambda: boosted(TUNED)])
+    lr_s, def_s, tun_s = run_parallel([logistic, lambda: boosted(default), lambda: boosted(tuned)])
     tun_s = tun_s.cache()
     ab = platt(tun_s)
     sig = tun_s.withColumn("score", 1.0 / (1.0 + F.exp(F.lit(ab[0]) * F.col("score") + F.lit(ab[1]))))
@@ -226,7 +229,7 @@ def _interpolate(x, points):
     return F.when(x <= F.lit(points[0][0]), F.lit(points[0][1])).otherwise(expr)
 
 
-def compare_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+def compare_imbalance(spark: SparkSession, folder: str, preset: BoostPreset = DEFAULT) -> DataFrame:
     """Plain, weighted, oversampled and oversampled-with-old-weight boosted trees on one split."""
     ps, s = _diabetes_split(spark, folder, oversample_below=None, weighted=True)
     feats = s.feature_names
@@ -237,7 +240,7 @@ def compare_imbalance(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit(train, weight):
         t = train.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(weight)).otherwise(1.0))
-        return metrics(tree_scores(fit_trees(t, feats, DEFAULT), ps.test, feats))
+        return metrics(tree_scores(fit_trees(t, feats, preset), ps.test, feats))
 
     plain_train = ps.train.drop("weight")
     results = run_parallel([lambda: fit(plain_train, 1.0), lambda: fit(plain_train, old_weight),
@@ -251,7 +254,8 @@ def compare_imbalance(spark: SparkSession, folder: str) -> DataFrame:
                                        "recall double, precision double, f1 double")
 
 
-def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5,
+                         preset: BoostPreset = DEFAULT) -> DataFrame:
     """Boosted trees on the 8 base features against 17 with engineered ones: test and CV quality."""
     cohort, s = load_training_cohort(spark, folder, "diabetes")
     split = sampling.stratified_split(cohort, KEY, LABEL)
@@ -277,7 +281,7 @@ def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5) -> DataFr
 
     def evaluate(tr, te, cols):
         tr_s, te_s = prepared(tr, te, cols)
-        return metrics(tree_scores(fit_trees(tr_s, cols, DEFAULT), te_s, cols))
+        return metrics(tree_scores(fit_trees(tr_s, cols, preset), te_s, cols))
 
     tasks = []
     for cols in (base, eng):
@@ -377,7 +381,8 @@ def tune_hyperparameters(spark: SparkSession, folder: str, n_trials: int = 50, s
 
 
 def retrain_from_followups(spark: SparkSession, folder: str, min_cases: int = 5,
-                           triggered_by: str = "scheduler") -> DataFrame:
+                           triggered_by: str = "scheduler",
+                           preset: BoostPreset = TUNED) -> DataFrame:
     """Retrain the diabetes model on the cohort plus three copies of each confirmed case.
 
     Skips with fewer than ``min_cases`` cases. All copies of a case land on
@@ -407,7 +412,7 @@ def retrain_from_followups(spark: SparkSession, folder: str, min_cases: int = 5,
         .withColumn("_c", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
         .withColumn(KEY, F.col(KEY) * 4 + F.col("_c")).drop("_copies", "_c")
     n_original = base.count()
-    td = train_disease(keys, s, TUNED, split=tripled)
+    td = train_disease(keys, s, preset, split=tripled)
     version = store.save(td.model, stored_metrics(td.metrics), n_original=n_original,
                          n_followup=n_cases)
     td.split.release()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import explain, scoring
 from riskframe.plans import models as jobs
-from riskframe.plans.training import BoostPreset
+from riskframe.plans.training import KEY, LABEL, BoostPreset
 from riskframe.registry import DIABETES
 
 FEATS = DIABETES.feature_names
@@ -210,3 +210,59 @@ def test_retrain_gate_and_feedback_rows(spark):
     assert fb.count() == base + 15
     assert fb.where("source = 'followup'").groupBy("source_id").count() \
              .where("count != 3").count() == 0
+
+
+SMALL = BoostPreset(trees=3, learning_rate=0.2, leaves=4)
+
+
+def test_scoring_unit_ignores_test_labels_and_reapplies(spark, sf_small):
+    from riskframe.operators import sampling
+    from riskframe.plans.models import _fit_unit
+    from riskframe.plans.training import load_training_cohort
+    a = jobs.fit_scoring_model(spark, sf_small, SMALL).toPandas()
+    assert a.score.between(0, 1).all() and set(a.split) == {"train", "test"}
+    cohort, s = load_training_cohort(spark, sf_small, "diabetes")
+    split = sampling.stratified_split(cohort, KEY, LABEL).cache()
+    flipped = split.withColumn(LABEL, F.when(F.col("split") == "test", 1 - F.col(LABEL))
+                               .otherwise(F.col(LABEL)))
+    u1 = _fit_unit(split.where("split = 'train'"), s, SMALL)
+    u2 = _fit_unit(flipped.where("split = 'train'"), s, SMALL)
+    s1 = u1.raw_scores(split, "p").select(KEY, "p").toPandas().set_index(KEY).sort_index()
+    s2 = u2.raw_scores(flipped, "p").select(KEY, "p").toPandas().set_index(KEY).sort_index()
+    assert np.array_equal(s1.p.to_numpy(), s2.p.to_numpy())
+    again = u1.raw_scores(split, "p").select(KEY, "p").toPandas().set_index(KEY).sort_index()
+    assert np.array_equal(s1.p.to_numpy(), again.p.to_numpy())
+
+
+def test_save_load_round_trip(spark, sf_small):
+    out = jobs.model_save_load(spark, sf_small, SMALL).toPandas()
+    assert (out.score_saved == out.score_loaded).all()
+    assert out.score_saved.between(0, 1).all()
+
+
+def test_cross_validation_rows(spark, sf_small):
+    out = jobs.cross_val_auc(spark, sf_small, preset=SMALL).toPandas().set_index("fold")
+    assert list(out.index) == [0, 1, 2, 3, 4, 5]
+    assert out.loc[0, "n_rows"] == out.loc[1:, "n_rows"].sum()
+    assert abs(out.loc[0, "auc"] - out.loc[1:, "auc"].mean()) < 1e-12
+
+
+def test_imbalance_row_counts(spark, sf_small):
+    out = jobs.compare_imbalance(spark, sf_small, SMALL).toPandas().set_index("method")
+    cohort = spark.read.parquet(os.path.join(sf_small, "diabetes_cohort.parquet"))
+    n = cohort.count()
+    n_train = n - math.ceil(0.2 * n)
+    assert out.loc["plain", "n_train_rows"] == n_train == out.loc["weighted", "n_train_rows"]
+    assert out.loc["smote", "n_train_rows"] == out.loc["smote_weighted", "n_train_rows"]
+    assert out.loc["smote", "n_train_rows"] > n_train
+    assert ((out.auc >= 0) & (out.auc <= 1)).all()
+
+
+def test_compare_models_laws(spark, sf_small):
+    out = jobs.compare_models(spark, sf_small, SMALL, SMALL).toPandas().set_index("model")
+    assert set(out.index) == {"logistic", "boosted_default", "boosted_tuned", "calibrated_sigmoid",
+                              "calibrated_isotonic"}
+    assert out.n_test.nunique() == 1
+    for c in ("auc", "accuracy", "precision", "recall", "f1", "brier"):
+        assert out[c].between(0, 1).all()
+    assert abs(out.loc["calibrated_sigmoid", "auc"] - out.loc["boosted_tuned", "auc"]) < 0.05
