@@ -266,3 +266,23 @@ def test_compare_models_laws(spark, sf_small):
     for c in ("auc", "accuracy", "precision", "recall", "f1", "brier"):
         assert out[c].between(0, 1).all()
     assert abs(out.loc["calibrated_sigmoid", "auc"] - out.loc["boosted_tuned", "auc"]) < 0.05
+
+
+def test_logistic_matches_newton(spark, sf_small):
+    from riskframe.plans.models import _diabetes_split
+    out = {r.feature: r.value for r in jobs.train_logistic(spark, sf_small).collect()}
+    ps, s = _diabetes_split(spark, sf_small, oversample_below=None, weighted=False)
+    tr = ps.train.toPandas()
+    X = np.column_stack([tr[s.feature_names].to_numpy(float), np.ones(len(tr))])
+    y = tr[LABEL].to_numpy(float)
+    w = np.zeros(X.shape[1])
+    pen = np.ones(X.shape[1])
+    pen[-1] = 0.0  # the intercept is not penalised
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-X @ w))
+        g = X.T @ (p - y) + pen * w
+        H = X.T @ (X * (p * (1 - p))[:, None]) + np.diag(pen)
+        w = w - np.linalg.solve(H, g)
+    for name, want in zip([*s.feature_names, "intercept"], w):
+        assert math.isclose(out[name], want, rel_tol=1e-4, abs_tol=1e-6), (name, out[name], want)
+    assert 0 <= out["auc"] <= 1 and 0 <= out["recall"] <= 1
