@@ -86,7 +86,11 @@ def test_stream_score_equals_batch_and_survives_restart(spark, sf_small):
     req.where(F.col("request_id") <= mid).write.mode("append").parquet(land)
     res, aud, ck = (os.path.join(out, x) for x in ("results", "audit", "ck"))
     rs.run_stream_score(spark, land, models, res, aud, ck)
-    req.where(F.col("request_id") > mid).write.mode("append").parquet(land)
+    rest = req.where(F.col("request_id") > mid)
+    # a retry of an already scored request arrives later: it must not be scored again
+    retry = req.where(F.col("request_id") == mid).withColumn(
+        "received_at", F.col("received_at") + F.expr("INTERVAL 5 SECONDS"))
+    rest.unionByName(retry).write.mode("append").parquet(land)
     rs.run_stream_score(spark, land, models, res, aud, ck)
     rs.run_stream_score(spark, land, models, res, aud, ck)
     got = rs.stream_score_result(spark, res)
