@@ -74,7 +74,7 @@ def test_classification_report(tiny):
     assert math.isclose(rows["1"].precision, 2 / 3) and rows["1"].support == 3
 
 
-def _platt_reference(s, y):
+def _platt_by_newton(s, y):
     s, y = np.asarray(s, float), np.asarray(y, float)
     n_pos, n_neg = y.sum(), len(y) - y.sum()
     t = np.where(y == 1, (n_pos + 1) / (n_pos + 2), 1 / (n_neg + 2))
@@ -96,7 +96,7 @@ def test_platt_matches_reference_optimiser(spark):
     df = spark.createDataFrame([("x", int(a), float(b)) for a, b in zip(y, s)],
                                "disease string, label int, score double")
     r = calibration.calibrate_platt(df, ["disease"]).first()
-    a, b = _platt_reference(s, y)
+    a, b = _platt_by_newton(s, y)
     assert math.isclose(r.a, a, rel_tol=1e-4) and math.isclose(r.b, b, rel_tol=1e-4)
 
 
@@ -111,7 +111,7 @@ def test_isotonic_laws(spark, sf_small):
         assert math.isclose((g.calibrated * g.n).sum() / g.n.sum(), rate, rel_tol=1e-9)
 
 
-def _pav_reference(x, y):
+def _pav_in_numpy(x, y):
     order = np.argsort(x, kind="stable")
     xs, ys = np.asarray(x)[order], np.asarray(y, float)[order]
     uniq = np.unique(xs)
@@ -135,7 +135,7 @@ def test_isotonic_matches_pool_adjacent_violators(spark):
     df = spark.createDataFrame([("x", int(a), float(b)) for a, b in zip(y, s)],
                                "disease string, label int, score double")
     got = {r.score: r.calibrated for r in calibration.calibrate_isotonic(df, ["disease"]).collect()}
-    want = _pav_reference(s, y)
+    want = _pav_in_numpy(s, y)
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, abs_tol=1e-12)
