@@ -50,6 +50,7 @@ def _assessments(spark, rows):
 
 
 def test_rollup_two_diseases(spark):
+    # patients and assessments made up for the test
     t0 = dt.datetime(2024, 1, 1)
     p = _patients(spark, [(1, "HN-1", "Somchai", 50, t0), (2, "HN-2", "Nobody", 40, t0)])
     a = _assessments(spark, [
@@ -64,6 +65,7 @@ def test_rollup_two_diseases(spark):
 
 
 def test_accuracy_distinct_and_per_followup(spark):
+    # patients, assessments and follow-ups made up for the test
     t0 = dt.datetime(2024, 1, 1)
     p = _patients(spark, [(i, f"HN-{i}", f"P{i}", 40, t0) for i in range(10)])
     a = _assessments(spark, [(100 + i, i, "diabetes", None, None, None, 0.9, "สูง", 1, None, t0)
@@ -77,6 +79,7 @@ def test_accuracy_distinct_and_per_followup(spark):
 
 
 def test_pending_window(spark):
+    # a patient and appointments made up for the test
     as_of = dt.date(2024, 1, 15)
     t0 = dt.datetime(2024, 1, 1)
     p = _patients(spark, [(1, "HN-1", "A", 30, t0)])
