@@ -87,25 +87,28 @@ def _bin_of(x: Column, lo: Column, width: Column, bins: int) -> Column:
 def histograms(df: DataFrame, cols: Sequence[str], group: Sequence[str], bins: int) -> DataFrame:
     """Equal-width histograms of each column per group, over each group's own range.
 
-    A group whose values are all equal spans value - 0.5 to value + 0.5.
+    A group whose values are all equal spans value - 0.5 to value + 0.5;
+    NULLs are left out and a column with no value in a group gives no rows.
     Every bin is reported, empty ones with count 0. Returns
-    (feature, *group, bin, left, right, count, n).
+    (feature, *group, bin, left, right, count, n, width), n the column's
+    non-NULL count in the group.
     """
     ranges = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
+        *[F.count(F.col(c)).alias(f"{c}|n") for c in cols],
         *[F.min(F.col(c).cast("double")).alias(f"{c}|lo") for c in cols],
         *[F.max(F.col(c).cast("double")).alias(f"{c}|hi") for c in cols])
     parts = []
     for c in cols:
         lo, hi = F.col(f"`{c}|lo`"), F.col(f"`{c}|hi`")
         same = lo == hi
-        parts.append(F.struct(F.lit(c).alias("feature"),
+        parts.append(F.struct(F.lit(c).alias("feature"), F.col(f"`{c}|n`").alias("_n"),
                               F.when(same, lo - 0.5).otherwise(lo).alias("lo"),
                               F.when(same, hi + 0.5).otherwise(hi).alias("hi")))
-    spans = ranges.select(*group, "_n", F.inline(F.array(*parts))).withColumn(
-        "width", (F.col("hi") - F.col("lo")) / bins)
+    spans = ranges.select(*group, F.inline(F.array(*parts))).where(F.col("_n") > 0) \
+        .withColumn("width", (F.col("hi") - F.col("lo")) / bins)
     values = df.select(*group, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols])))
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols]))) \
+        .where(F.col("x").isNotNull())
     located = values.join(F.broadcast(spans), [*group, "feature"])
     counts = located.groupBy("feature", *group,
                              _bin_of(F.col("x"), F.col("lo"), F.col("width"), bins).alias("bin")) \

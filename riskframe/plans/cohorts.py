@@ -242,3 +242,35 @@ def retrain_signals(spark: SparkSession, folder: str) -> DataFrame:
         "recall_cur", flag(F.col("recall_cur") < 0.70).alias("recall_flag"))
     return out.withColumn("retrain", F.col("input_flag") | F.col("score_flag") |
                           F.col("auc_flag") | F.col("recall_flag"))
+
+
+def class_balance_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each label on each side of the stratified diabetes split."""
+    split = stratified_split(spark, folder, write=False)
+    counts = split.groupBy("split", F.col("Outcome").alias("label")).agg(
+        F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("split").agg(F.sum("n").alias("_t"))
+    return counts.join(F.broadcast(totals), "split").select(
+        "split", "label", "n", (F.col("n") / F.col("_t")).alias("share"))
+
+
+def monitor_histograms(spark: SparkSession, folder: str, split_at=None) -> DataFrame:
+    """Paired histograms of stored diabetes assessments, baseline period against current.
+
+    Features use 20 equal bins and the stored score 25, each over its own
+    period's range, as the monitoring plots compare them.
+    """
+    import datetime as dt
+
+    from riskframe.functions.text import ntz_literal
+    cut = ntz_literal(split_at or dt.datetime(2024, 1, 1))
+    a = Tables(spark, folder).assessments.where(F.col("disease") == DIABETES.key) \
+        .withColumn("period", F.when(F.col("created_at") < cut, F.lit("baseline"))
+                    .otherwise(F.lit("current")))
+    cols = [ASSESSMENT_COLUMNS[c] for c in DIABETES_FEATURES if c in ASSESSMENT_COLUMNS]
+    feats = profiling.histograms(a.select("period", *cols), cols, ["period"], 20) \
+        .withColumn("kind", F.lit("feature"))
+    score = profiling.histograms(a.select("period", "risk_prob"), ["risk_prob"], ["period"], 25) \
+        .withColumn("kind", F.lit("score"))
+    out = feats.unionByName(score)
+    return out.select("kind", "feature", "period", "bin", "left", "right", "count")

@@ -113,3 +113,11 @@ def performance_drift(spark: SparkSession, folder: str,
     mean = p.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"))
     return mean.join(auc, by).join(m, by).select(
         "disease", "period", "n", "auc", "recall", "precision", "mean_score")
+
+
+def score_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    """Density histogram of stored scores per disease and confirmed outcome, over each group's range."""
+    from riskframe.operators import profiling
+    h = profiling.histograms(pairs(spark, folder), ["score"], ["disease", "label"], bins)
+    return h.select("disease", "label", "bin", "left", "right", "count",
+                    (F.col("count") / (F.col("n") * F.col("width"))).alias("density"))

@@ -219,3 +219,22 @@ def test_drift_report_uses_proportions_for_binary(spark):
     assert out["flag"].test == "z" and out["flag"].drift
     assert out["x"].test == "ks" and not out["x"].drift
     assert out["x"].drifted_share == 0.5 and out["x"].dataset_drift
+
+
+def test_split_sides_keep_class_shares(spark, sf_small):
+    out = jobs.class_balance_by_split(spark, sf_small).toPandas()
+    test_n = out[out.split == "test"].n.sum()
+    for label, g in out.groupby("label"):
+        shares = dict(zip(g.split, g.share))
+        assert abs(shares["train"] - shares["test"]) <= 1.0 / test_n + 1e-9
+
+
+def test_monitor_histograms_count_every_value(spark, sf_small):
+    import pandas as pd
+    out = jobs.monitor_histograms(spark, sf_small).toPandas()
+    a = pd.read_parquet(os.path.join(sf_small, "assessments.parquet"))
+    a = a[a.disease == "diabetes"]
+    a["period"] = np.where(a.created_at < pd.Timestamp("2024-01-01"), "baseline", "current")
+    for (kind, feature, period), g in out.groupby(["kind", "feature", "period"]):
+        assert len(g) == (25 if kind == "score" else 20)
+        assert g["count"].sum() == a[a.period == period][feature].notna().sum()

@@ -139,3 +139,10 @@ def test_isotonic_matches_pool_adjacent_violators(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, abs_tol=1e-12)
+
+
+def test_score_histogram_densities(spark, sf_small):
+    out = jobs.score_histogram(spark, sf_small).toPandas()
+    for _, g in out.groupby(["disease", "label"]):
+        assert len(g) == 20
+        assert math.isclose((g.density * (g.right - g.left)).sum(), 1.0, rel_tol=1e-9)
