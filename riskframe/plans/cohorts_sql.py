@@ -255,3 +255,20 @@ UNION ALL
 SELECT 'followup', c.followup_id, k.copy, {", ".join(f"c.{c}" for c in _F8)}, c.Outcome
 FROM ({_CONFIRMED_NAMED}) c, (VALUES (1), (2), (3)) k(copy)
 """
+
+_PERIOD = "CASE WHEN created_at < TIMESTAMP '2024-01-01' THEN 'baseline' ELSE 'current' END"
+_MEASURES = ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi",
+             "diabetes_pedigree"]
+
+
+def _period_long(cols: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, {_PERIOD} AS g, CAST({c} AS DOUBLE) AS x FROM assessments "
+        f"WHERE disease = 'diabetes' AND {c} IS NOT NULL" for c in cols)
+
+
+MONITOR_HISTOGRAMS_SQL = f"""
+SELECT 'feature', * FROM ({_histogram(_period_long(_MEASURES), 20, density=False)})
+UNION ALL
+SELECT 'score', * FROM ({_histogram(_period_long(["risk_prob"]), 25, density=False)})
+"""

@@ -216,3 +216,22 @@ SELECT disease, period, count(*),
   avg(score)
 FROM r GROUP BY disease, period
 """
+
+
+def _score_histogram_sql() -> str:
+    from riskframe.plans.cohorts_sql import _histogram
+    body = _histogram("SELECT 'score' AS feature, disease || '|' || CAST(label AS VARCHAR) AS g, "
+                      "score AS x FROM pairs", 20)
+    body = body.replace("WITH long AS (", f"WITH {PAIRS_CTE},\nlong AS (", 1)
+    return f"""
+SELECT split_part(g, '|', 1), CAST(split_part(g, '|', 2) AS INT), bin, lo_edge, hi_edge, c, d
+FROM ({body.replace("SELECT grid.feature, grid.g, grid.bin, grid.lo + grid.bin * grid.width,",
+                    "SELECT grid.feature, grid.g, grid.bin, grid.lo + grid.bin * grid.width AS lo_edge,")
+               .replace("grid.lo + (grid.bin + 1) * grid.width, coalesce(cnt.c, 0),",
+                        "grid.lo + (grid.bin + 1) * grid.width AS hi_edge, coalesce(cnt.c, 0) AS c,")
+               .replace("coalesce(cnt.c, 0) / (grid.n * grid.width)",
+                        "coalesce(cnt.c, 0) / (grid.n * grid.width) AS d")})
+"""
+
+
+SCORE_HISTOGRAM_SQL = _score_histogram_sql()

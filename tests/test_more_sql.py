@@ -61,3 +61,16 @@ LAST = [
 def test_last_matches_sql(spark, sf_small, odd_dir, module, name, statement, which):
     folder = sf_small if which == "small" else odd_dir
     check_against_sql(getattr(module, name)(spark, folder), folder, statement)
+
+
+HIST = [
+    (scores, "score_histogram", scores_sql.SCORE_HISTOGRAM_SQL),
+    (cohorts, "monitor_histograms", cohorts_sql.MONITOR_HISTOGRAMS_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name,statement", HIST, ids=[c[1] for c in HIST])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_hist_matches_sql(spark, sf_small, odd_dir, module, name, statement, which):
+    folder = sf_small if which == "small" else odd_dir
+    check_against_sql(getattr(module, name)(spark, folder), folder, statement)
