@@ -12,7 +12,7 @@ _DISTINCT_REQUESTS = r"""
   FROM score_requests"""
 
 
-def _checks(spec) -> str:
+def _range_checks(spec) -> str:
     parts = []
     for f in spec.features:
         v = f"features['{f.name}']"
@@ -26,7 +26,7 @@ VALIDATE_RANGES_SQL = f"""
 WITH r AS ({_DISTINCT_REQUESTS}),
 v AS (
   SELECT request_id, received_at, d, CASE
-    {" ".join(f"WHEN d = '{s.key}' THEN {_checks(s)}" for s in DISEASES.values())}
+    {" ".join(f"WHEN d = '{s.key}' THEN {_range_checks(s)}" for s in DISEASES.values())}
     ELSE ['disease: unknown'] END AS violations
   FROM r)
 SELECT request_id, received_at, d, len(violations) = 0, violations FROM v
