@@ -135,3 +135,16 @@ def test_daily_requests_ignore_session_time_zone(spark, sf_small):
                           streams_sql.STREAM_DAILY_REQUESTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_feature_counts_survive_restart(spark, sf_small):
+    from riskframe.registry import DIABETES
+    out = tempfile.mkdtemp(prefix="out-")
+    sink, ck = os.path.join(out, "sink"), os.path.join(out, "ck")
+    args = (spark, sf_small, sink, ck, "diabetes", DIABETES.feature_names,
+            "score_requests*.parquet")
+    rs.run_feature_counts(*args)
+    first = sorted(map(tuple, rs.feature_counts_result(spark, sink).collect()))
+    rs.run_feature_counts(*args)
+    again = sorted(map(tuple, rs.feature_counts_result(spark, sink).collect()))
+    assert first == again and len(first) > 0
