@@ -459,18 +459,19 @@ def risk_interpretation(spark: SparkSession, folder: str) -> DataFrame:
 def score_by_disease(spark: SparkSession, folder: str) -> DataFrame:
     """Route every distinct request to its disease's current model; unknown diseases are errors."""
     models = current_models(spark, folder, list(DISEASES))
-    r = Tables(spark, folder).score_requests.dropDuplicates(["request_id", "received_at"])
-    return scoring.score_requests(r, {k: v for k, v in models.items() if v is not None})
+    r = Tables(spark, folder).score_requests
+    # copies of a request are identical rows and score identically, so repeated outputs are
+    # removed (a hash aggregate) rather than repeated inputs carrying their feature maps
+    return scoring.score_requests(r, {k: v for k, v in models.items() if v is not None}).distinct()
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score the diabetes requests with the current diabetes model."""
     models = current_models(spark, folder, [DIABETES.key])
     r = Tables(spark, folder).score_requests
-    r = r.where(scoring.norm_key(F.col("disease")) == DIABETES.key) \
-         .dropDuplicates(["request_id", "received_at"])
+    r = r.where(scoring.norm_key(F.col("disease")) == DIABETES.key)
     return scoring.score_requests(r, models).select(
-        "request_id", "received_at", "risk_prob", "risk_level", "prediction", "error")
+        "request_id", "received_at", "risk_prob", "risk_level", "prediction", "error").distinct()
 
 
 def _diabetes_explained(spark: SparkSession, folder: str):
