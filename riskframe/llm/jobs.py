@@ -2,12 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.contamination import contamination
+from riskframe.llm.language import learn_languages, predict_language
+from riskframe.llm.near_dups import near_duplicates
+from riskframe.llm.quality import fit_quality, score_quality
+from riskframe.llm.repeated_spans import remove_repeated_spans
+from riskframe.llm.secrets import find_secrets
 from riskframe.sources.tables import read_table
 
+#: One document in so many is kept out of training, by a checksum of its id.
+HOLD_OUT = 5
+#: Quality scores from here on count as good.
+GOOD_SCORE = 0.3
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT == 0
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of each document, learned from labels of documents not held out."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(docs.select("doc_id", "text"), fit_quality(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document; a document's source stands for its repository and owner."""
+    found = find_secrets(read_table(spark, folder, "documents"), F.col("source"), F.col("source"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"),
+                        F.col("all_spans").alias("spans"), "n_owned", "n_live")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from documents not held out."""
+    docs = read_table(spark, folder, "documents")
+    found = predict_language(docs, learn_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How far each document repeats benchmark passages, with a digest of the items found."""
@@ -15,3 +57,8 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that earlier documents already have."""
+    return remove_repeated_spans(read_table(spark, folder, "documents"))

@@ -18,6 +18,7 @@ CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUE[0x41:0x5B] = _BYTE_VALUE[0x61:0x7B]
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, bool)
@@ -30,11 +31,20 @@ NOT_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
 
 
 class Words(NamedTuple):
-    """Words of a run of texts, in order. ``counts`` has one entry per text."""
+    """Words of a run of texts, in order.
+
+    ``first`` is the run's first text in the batch, ``counts`` has each text's
+    number of words, ``begins`` and ``ends`` are the words' bytes in ``data``
+    (ends exclusive), and ``cuts`` has the texts' bounds in ``data``.
+    """
 
     first: int
     counts: np.ndarray
     hashes: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    cuts: np.ndarray
+    data: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,6 +77,13 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def range_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each range ``values[first:end]`` that depends on the values and their order only."""
+    up, down = _POWERS.get(len(values) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * up[:len(values)], dtype=np.uint64)])
+    return mix((sums[end] - sums[first]) * down[first])
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and its offsets; NULL texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -87,16 +104,20 @@ def runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The number that stands for each byte in a hash, the same for A-Z as for a-z."""
+    return _BYTE_VALUE[data]
+
+
 def word_hashes(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
     """Hash the words of every text, with A-Z taken as a-z."""
     data, offsets = text_buffer(texts)
-    values = _BYTE_VALUE.copy()
-    values[0x41:0x5B] = values[0x61:0x7B]
     for start, end in runs(offsets):
         raw = data[offsets[start]:offsets[end]]
         cuts = offsets[start:end + 1] - offsets[start]
         if not len(raw):
-            yield Words(start, np.zeros(end - start, np.int64), np.zeros(0, np.uint64))
+            none = np.zeros(0, np.int64)
+            yield Words(start, np.zeros(end - start, np.int64), none.astype(np.uint64), none, none, cuts, raw)
             continue
         inside = ~separators[raw]
         begins = inside.copy()
@@ -106,9 +127,6 @@ def word_hashes(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
         edges = cuts[(cuts > 0) & (cuts < len(raw))]
         begins[edges] = inside[edges]
         ends[edges - 1] = inside[edges - 1]
-        first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        up, down = _POWERS.get(len(raw))
-        sums = np.cumsum(values[raw] * up[:len(raw)], dtype=np.uint64)
-        before = np.where(first > 0, sums[first - 1], np.uint64(0))
-        hashes = mix((sums[last] - before) * down[first])
-        yield Words(start, np.diff(np.searchsorted(first, cuts)), hashes)
+        first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        yield Words(start, np.diff(np.searchsorted(first, cuts)), range_hashes(byte_values(raw), first, last),
+                    first, last, cuts, raw)
