@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.contamination import contamination
 from riskframe.llm.language import learn_languages, predict_language
 from riskframe.llm.near_dups import near_duplicates
+from riskframe.llm.neighbours import nearest_vectors
+from riskframe.llm.packing import pack_documents
 from riskframe.llm.quality import fit_quality, score_quality
 from riskframe.llm.repeated_spans import remove_repeated_spans
 from riskframe.llm.secrets import find_secrets
+from riskframe.llm.token_store import read_tokens, write_tokens
+from riskframe.llm.warc import read_archives, write_archives
+from riskframe.session import new_output_path
 from riskframe.sources.tables import read_table
 
 #: One document in so many is kept out of training, by a checksum of its id.
@@ -23,6 +30,19 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT == 0
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and list what the archives hold."""
+    path = new_output_path(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    digest = F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest")
+    return read_archives(spark, path).select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of each document, learned from labels of documents not held out."""
     docs = read_table(spark, folder, "documents")
@@ -39,11 +59,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("all_spans").alias("spans"), "n_owned", "n_live")
 
 
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place all documents in training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from documents not held out."""
     docs = read_table(spark, folder, "documents")
@@ -51,6 +82,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def encoded_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files and list what the files hold."""
+    path = new_output_path(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"), 2, path)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How far each document repeats benchmark passages, with a digest of the items found."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
