@@ -4,8 +4,8 @@ Vectors are scaled to length one and kept in blocks. Each block is sorted along
 random directions. For a query, a window around its own projection opens on every
 direction and widens step by step; a vector collides once per direction whose window
 holds it. Widening stops when enough vectors have collided on ``MIN_COLLISIONS`` of
-the directions, and all of those are compared exactly. When a window covers a whole
-block, every vector in it is compared.
+the directions, and all of those are compared exactly. When even the widest windows
+find too few, the whole block is compared.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.storage import prepare, stored
 
-DIRECTIONS = 96
+DIRECTIONS = 128
 #: Share of the directions on which a vector must collide to be compared.
-MIN_COLLISIONS = 0.7
+MIN_COLLISIONS = 0.75
 #: Share of a block that is compared before the windows stop widening.
 COMPARED = 0.1
-FIRST_WIDTH, WIDER = 0.5, 1.15
+#: Half the width of the windows, step by step; projections have a deviation of about 1.
+WIDTHS = 0.9 * 1.15 ** np.arange(8)
 VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 1024
 
 
@@ -74,36 +75,41 @@ class SortedBlock:
         self.ids, self.vectors = ids, vectors
         self.norms = np.sqrt((vectors * vectors).sum(1))
         self.directions = np.random.default_rng(11).standard_normal((vectors.shape[1], DIRECTIONS))
-        places = (vectors / self.norms[:, None]) @ self.directions
-        self.order = np.argsort(places, axis=0, kind="stable").T.copy()
-        self.places = np.take_along_axis(places.T, self.order, axis=1)
-
-    def candidates(self, query: np.ndarray, count: int) -> np.ndarray:
-        """Rows that collide with a query of length one on enough directions; at least ``count`` if there are."""
-        at, n = query @ self.directions, len(self.ids)
-        hits = np.zeros(n, np.int16)
-        low = high = np.array([np.searchsorted(p, x) for p, x in zip(self.places, at)])
-        width = FIRST_WIDTH
-        while True:
-            new_low = np.array([np.searchsorted(p, x) for p, x in zip(self.places, at - width)])
-            new_high = np.array([np.searchsorted(p, x, "right") for p, x in zip(self.places, at + width)])
-            for order, a, b, c, d in zip(self.order, np.minimum(new_low, low), low, high, np.maximum(new_high, high)):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
-            low, high = np.minimum(new_low, low), np.maximum(new_high, high)
+        places = ((vectors / self.norms[:, None]) @ self.directions).T
+        order = np.argsort(places, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(places, order, axis=1)
+        self.ranks = np.empty(order.shape, np.uint16)
+        np.put_along_axis(self.ranks, order, np.arange(len(ids), dtype=np.uint16)[None, :], axis=1)
+
+    def windows(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First rank and number of ranks of each query's window, by query, width and direction."""
+        at = queries @ self.directions
+        first = np.empty((len(queries), len(WIDTHS), DIRECTIONS), np.uint16)
+        count = np.empty_like(first)
+        for d, places in enumerate(self.sorted):
+            first[:, :, d] = low = np.searchsorted(places, at[:, d, None] - WIDTHS)
+            count[:, :, d] = np.searchsorted(places, at[:, d, None] + WIDTHS, "right") - low
+        return first, count
+
+    def candidates(self, first: np.ndarray, count: np.ndarray, enough: int) -> np.ndarray:
+        """Rows that collide on enough directions, from the least width that gives ``enough`` of them."""
+        for low, size in zip(first, count):
+            inside = self.ranks - low[:, None] < size[:, None]
+            hits = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
             found = np.flatnonzero(hits >= MIN_COLLISIONS * DIRECTIONS)
-            if len(found) >= min(n, count + COMPARED * n) or (high - low).min() == n:
+            if len(found) >= enough:
                 return found
-            width *= WIDER
+        return np.arange(len(self.ids))
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the ``k`` nearest found, without the query itself."""
-        norm = np.sqrt((query * query).sum())
-        rows = self.candidates(query / norm, k + 1)
-        rows = rows[self.ids[rows] != query_id]
-        scores = (self.vectors[rows] * query).sum(1) / (self.norms[rows] * norm)
-        best = np.lexsort([self.ids[rows], -scores])[:k]
-        return self.ids[rows[best]], scores[best]
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its id, and ids and cosines of the ``k`` nearest found, without the query itself."""
+        norms = np.sqrt((queries * queries).sum(1))
+        for query_id, query, norm, first, count in zip(query_ids.tolist(), queries, norms, *self.windows(queries / norms[:, None])):
+            rows = self.candidates(first, count, k + 1 + int(COMPARED * len(self.ids)))
+            rows = rows[self.ids[rows] != query_id]
+            scores = (self.vectors[rows] * query).sum(1) / (self.norms[rows] * norm)
+            best = np.lexsort([self.ids[rows], -scores])[:k]
+            yield query_id, self.ids[rows[best]], scores[best]
 
 
 def _search(k: int):
@@ -117,8 +123,7 @@ def _search(k: int):
                 ids, vectors, query_ids, queries = (batch[c][i].as_py() for c in ("ids", "vectors", "query_ids", "queries"))
                 if known is None or known[0] != ids:
                     known = ids, SortedBlock(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size))
-                out = [(q, *known[1].nearest(q, v, k)) for q, v in
-                       zip(np.frombuffer(query_ids, np.int64).tolist(), np.frombuffer(queries).reshape(-1, size))]
+                out = list(known[1].nearest(np.frombuffer(query_ids, np.int64), np.frombuffer(queries).reshape(-1, size), k))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat([q for q, _, _ in out], [len(f) for _, f, _ in out]).astype(np.int64)),
                      pa.array(np.concatenate([f for _, f, _ in out])), pa.array(np.concatenate([s for _, _, s in out]))],
