@@ -12,7 +12,7 @@ from riskframe.llm.language import learn_languages, predict_language
 from riskframe.llm.near_dups import near_duplicates
 from riskframe.llm.neighbours import nearest_vectors
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.quality import fit_quality, score_quality
+from riskframe.llm.quality import fit_quality, quality_of
 from riskframe.llm.repeated_spans import remove_repeated_spans
 from riskframe.llm.secrets import find_secrets
 from riskframe.llm.token_store import read_tokens, write_tokens
@@ -47,9 +47,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of each document, learned from labels of documents not held out."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs.select("doc_id", "text"), fit_quality(docs, labels.where(~held_out())))
-    return scored.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
-                         (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+    score = quality_of(F.col("text"), fit_quality(docs, labels.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

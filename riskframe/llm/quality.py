@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.storage import prepare
@@ -202,16 +202,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
     return fit_additive(rows[order].astype(np.float64), found["label"].to_numpy()[order].astype(np.float64))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``quality_score``, from 0 to 1, to ``docs`` with a column ``text``.
-
-    NULL and empty texts get the score of a text without characters. A column
-    that is already named ``quality_score`` is replaced.
-    """
-    prepare(docs.sparkSession)
-
+def quality_of(text: Column, model: AdditiveModel) -> Column:
+    """The score, from 0 to 1, of a text column. NULL and empty texts score as texts without characters."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(text_features(pa.array(texts, pa.large_string()))))
 
-    return docs.withColumn("quality_score", score("text"))
+    return score(text)

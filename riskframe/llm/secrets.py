@@ -38,6 +38,10 @@ MAX_OWNERS = 2
 SPAN = "struct<start:int,rank:int,end:int,hash:string>"
 
 
+def value_hash(value: str) -> str:
+    return sha256(value.encode()).hexdigest()[:32]
+
+
 def entropy(token: str) -> float:
     n = len(token)
     return -sum(c / n * log2(c / n) for c in Counter(token).values())
@@ -69,7 +73,7 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("hash", pa.string())])
     for batch in batches:
-        spans = [[{"start": a, "rank": k, "end": b, "hash": sha256(v.encode()).hexdigest()[:32]}
+        spans = [[{"start": a, "rank": k, "end": b, "hash": value_hash(v)}
                   for a, k, b, v in candidates(text or "")] for text in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns[:1], *batch.columns[2:], pa.array(spans, pa.list_(span))],
                                          ["doc_id", "repository", "owner", "spans"])
