@@ -9,14 +9,15 @@ tokenized once and then looked up.
 
 from __future__ import annotations
 
-import os
 import re
+from collections.abc import Callable
+from functools import partial
+from string import punctuation
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts kept before the cache is emptied, which bounds its memory.
-MAX_PARTS = 300_000
+#: Texts held in a cache before the unused ones are forgotten, which bounds its memory.
+MAX_PARTS = 400_000
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _PUNCTUATION = r"!-/:-@\[-`{-~"
@@ -25,49 +26,82 @@ _WORDS = re.compile(r"(?<=\S)(?= \S)")
 _PARTS = re.compile(rf"(?<=[{_LATIN}])(?=[{_PUNCTUATION}])|(?<=[!-~{_LATIN}])(?=\n)|(?<=[!-~{_LATIN}]\n)(?=[!-~{_LATIN}])")
 
 
-class _Parts(dict):
-    """Ids of parts without inner word borders, as little-endian 32-bit integers."""
+#: Byte-level models write a byte as the character of its number if that is visible, others as 256, 257, ...
+_HIDDEN = [b for b in range(256) if not 0x21 <= b <= 0x7E and not 0xA1 <= b <= 0xFF or b == 0xAD]
+_VISIBLE = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+_SPACE = chr(_VISIBLE[0x20])
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
 
-    def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        self[part] = ids
-        return ids
+def _piece(word: str, space: bool, lower: bool) -> str:
+    """A Latin word as byte-level models spell it, with or without its leading space and capitals."""
+    lead, core = (_SPACE if space else "", word[1:]) if word[0] == " " else ("", word)
+    core = core.lower() if lower else core
+    return lead + (core if core.isascii() else core.encode().decode("latin-1").translate(_VISIBLE))
 
 
-class _Words(dict):
-    """Ids of words, each with ``lead`` before it."""
+class _Recent(dict):
+    """Values by text, computed when missing; what has not been used of late is forgotten."""
 
-    def __init__(self, parts: _Parts, lead: str):
+    def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.parts, self.lead = parts, lead
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, text: str) -> bytes:
+        value = self.older.get(text)
+        if value is None:
+            value = self.compute(text)
+        self[text] = value
+        return value
 
-    def __missing__(self, word: str) -> bytes:
-        ids = b"".join([self.parts[p] for p in _PARTS.split(self.lead + word) if p])
-        self[word] = ids
-        return ids
+    def forget(self) -> None:
+        """Keep only what is used again before the next call."""
+        if len(self) > MAX_PARTS:
+            self.older = self.copy()
+            self.clear()
 
 
 class CachedTokenizer:
-    """Encodes texts to the ids that ``tokenizers`` gives for ``path``, without special tokens."""
+    """Encodes texts to the ids that ``tokenizers`` gives for ``path``, without special tokens.
+
+    The strings of special tokens in a text are ordinary text. Latin words go
+    to the BPE model directly, in the form that the tokenizer's own
+    preparation was seen to give them; everything else takes that preparation.
+    """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self.parts = _Parts(tokenizer)
-        self.first, self.later = _Words(self.parts, ""), _Words(self.parts, " ")
+        self.normalizer, self.pre_tokenizer, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self.first, self.later = _Recent(partial(self._word, "")), _Recent(partial(self._word, " "))
+        self.latin, self.parts = _Recent(self._latin_word), _Recent(self._part)
+        self.caches = (self.first, self.later, self.latin, self.parts)
+        forms = [(space, lower) for space in (True, False) for lower in (True, False)]
+        self.form = next((f for f in forms if all(self._pieces(w) == [_piece(w, *f)] for w in (" Aé", "Aé"))), None)
+
+    def _pieces(self, part: str) -> list[str]:
+        text = self.normalizer.normalize_str(part) if self.normalizer else part
+        return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for piece in pieces for token in self.model.tokenize(piece)])
+
+    def _part(self, part: str) -> bytes:
+        return self._ids(self._pieces(part))
+
+    def _latin_word(self, word: str) -> bytes:
+        return self._ids([_piece(word, *self.form)])
+
+    def _word(self, lead: str, word: str) -> bytes:
+        core = word.rstrip(punctuation)
+        if self.form and core.isalpha() and max(core) < "ɐ" and "İ" not in core:
+            return self.latin[lead + core] + (self.parts[word[len(core):]] if len(core) < len(word) else b"")
+        return b"".join([self.parts[p] for p in _PARTS.split(lead + word) if p])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; NULL is empty."""
         if not text:
             return b""
-        if max(map(len, (self.parts, self.first, self.later))) > MAX_PARTS:
-            for cache in (self.parts, self.first, self.later):
-                cache.clear()
+        for cache in self.caches:
+            cache.forget()
         if _SPACES_TOGETHER.search(text):
             return b"".join([self.first[w] for w in _WORDS.split(text)])
         first, *later = text.split(" ")
