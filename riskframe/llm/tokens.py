@@ -102,10 +102,12 @@ class CachedTokenizer:
             return b""
         for cache in self.caches:
             cache.forget()
+        if self.form and self.form[1] and "Σ" not in text:  # the one letter that Python lower-cases by its place
+            text = text.lower()
         if _SPACES_TOGETHER.search(text):
-            return b"".join([self.first[w] for w in _WORDS.split(text)])
+            return b"".join(map(self.first.__getitem__, _WORDS.split(text)))
         first, *later = text.split(" ")
-        return self.first[first] + b"".join([self.later[w] for w in later])
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
 _LOADED: dict[str, CachedTokenizer] = {}
