@@ -60,8 +60,8 @@ def test_monitor_matches_brute_force(spark, sf_small):
     for _, row in out.sample(n=min(10, len(out)), random_state=1).iterrows():
         vals = [dict(m)[row.feature] for m in req[req.week == row.week].features
                 if m is not None and row.feature in dict(m)]
-        ref = np.round(cohort[row.feature].astype(float), 2)
-        cur = np.round(np.asarray(vals, float), 2)
+        ref = cohort[row.feature].astype(float)
+        cur = np.asarray(vals, float)
         assert row.n_cur == len(cur)
         assert abs(row.statistic - _ks(ref, cur)) < 1e-9
         checked += 1
@@ -141,10 +141,41 @@ def test_feature_counts_survive_restart(spark, sf_small):
     from riskframe.registry import DIABETES
     out = tempfile.mkdtemp(prefix="out-")
     sink, ck = os.path.join(out, "sink"), os.path.join(out, "ck")
-    args = (spark, sf_small, sink, ck, "diabetes", DIABETES.feature_names,
-            "score_requests*.parquet")
+    args = (spark, os.path.join(sf_small, "score_requests*.parquet"), sink, ck, "diabetes",
+            DIABETES.feature_names)
     rs.run_feature_counts(*args)
     first = sorted(map(tuple, rs.feature_counts_result(spark, sink).collect()))
     rs.run_feature_counts(*args)
     again = sorted(map(tuple, rs.feature_counts_result(spark, sink).collect()))
     assert first == again and len(first) > 0
+
+
+def test_streams_read_a_table_of_many_files(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    req = spark.read.parquet(os.path.join(sf_small, "score_requests.parquet"))
+    req.repartition(5).write.parquet(os.path.join(folder, "score_requests.parquet"))
+    one = sorted(map(tuple, streams.stream_daily_requests(spark, sf_small).collect()))
+    assert sorted(map(tuple, streams.stream_daily_requests(spark, folder).collect())) == one
+
+
+def test_late_retries_and_earlier_copies(spark):
+    import datetime as dt
+
+    from riskframe.schemas import DDL
+
+    event = dt.datetime(2024, 1, 1, 12)
+
+    def request(number, hours):
+        # requests made up for the test; no model is needed to see which copy is kept
+        return (number, event, event + dt.timedelta(hours=hours), "flu", {"Glucose": 1.0}, None, "a", None)
+
+    out = tempfile.mkdtemp(prefix="out-")
+    land, res, aud, ck = (os.path.join(out, x) for x in ("land", "results", "audit", "ck"))
+    for batch in ([request(1, 1), request(2, 5)], [request(1, 24 * 7), request(2, 2), request(3, 1)]):
+        spark.createDataFrame(batch, DDL["score_requests"]).write.mode("append").parquet(land)
+        rs.run_stream_score(spark, land, {}, res, aud, ck)
+    got = {r.request_id: r.received_at for r in rs.stream_score_result(spark, res).collect()}
+    assert got == {1: event + dt.timedelta(hours=1), 2: event + dt.timedelta(hours=2),
+                   3: event + dt.timedelta(hours=1)}
+    assert spark.read.parquet(res).where("request_id = 1").count() == 1
+    assert rs.stream_audit_result(spark, aud).count() == 3
