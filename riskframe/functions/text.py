@@ -32,11 +32,6 @@ def parse_number(c: Column) -> Column:
     return F.when(ok, t.try_cast("double"))
 
 
-def blank_to_null(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(t != "", t)
-
-
 def ntz_literal(value) -> Column:
     """A zone-less timestamp literal from a date or naive datetime, whatever the time zones."""
     import datetime as dt

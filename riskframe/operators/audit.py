@@ -46,7 +46,7 @@ def audit_search(audit: DataFrame, actor: str | None = None, action: str | None
 
 def audit_totals(audit: DataFrame, as_of: dt.date) -> DataFrame:
     """One row: all events, events on ``as_of``, and events with status error."""
-    df = unique_events(audit)
+    df = audit.select("id", "timestamp", "status").distinct()
     return df.agg(F.count(F.lit(1)).alias("total"),
                   F.count_if(F.to_date("timestamp") == F.lit(as_of)).alias("today"),
                   F.count_if(F.col("status") == "error").alias("errors"))
@@ -54,7 +54,7 @@ def audit_totals(audit: DataFrame, as_of: dt.date) -> DataFrame:
 
 def audit_top_actors(audit: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` actors with the most events, ties by actor name."""
-    counts = unique_events(audit).groupBy("actor").count()
+    counts = audit.select("id", "actor").distinct().groupBy("actor").count()
     top = counts.orderBy(F.col("count").desc(), F.col("actor").asc()).limit(k)
     w = Window.orderBy(F.col("count").desc(), F.col("actor").asc())
     return top.select(F.row_number().over(w).alias("position"), "actor", "count")
@@ -62,7 +62,7 @@ def audit_top_actors(audit: DataFrame, k: int = 5) -> DataFrame:
 
 def audit_by_action(audit: DataFrame) -> DataFrame:
     """Events per action, largest first, with their position."""
-    counts = unique_events(audit).groupBy("action").count()
+    counts = audit.select("id", "action").distinct().groupBy("action").count()
     w = Window.orderBy(F.col("count").desc(), F.col("action").asc())
     return counts.select("action", "count", F.row_number().over(w).alias("position"))
 
@@ -83,6 +83,15 @@ def audit_events(requests: DataFrame) -> DataFrame:
         "ip_address").distinct()
 
 
-def cut_api_key(key) -> object:
-    """An API key as the audit log shows it: 8 characters and ``...``."""
-    return F.concat(F.substring(key, 1, 8), F.lit("..."))
+def new_audit_rows(events: DataFrame, audit: DataFrame) -> DataFrame:
+    """``events`` that ``audit`` lacks, as rows of its columns.
+
+    An event's id is a positive hash of its call, so building the same events
+    again gives the same ids and adds nothing. What an event does not say, such
+    as the score, is NULL; its status is ``success``, as the call was received.
+    """
+    key = F.xxhash64("request_id", F.col("timestamp").cast("string")).bitwiseAND(F.lit(2**63 - 1))
+    rows = events.withColumn("id", key).withColumn("status", F.lit("success"))
+    missing = rows.join(audit.select("id"), "id", "left_anti")
+    return missing.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
+                            else F.lit(None).cast(f.dataType).alias(f.name) for f in audit.schema])

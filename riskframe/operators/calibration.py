@@ -9,8 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +84,8 @@ def calibrate_platt(df: DataFrame, by: Sequence[str], label: str = "label",
             st["a"], st["b"] = st["a"] - da, st["b"] - db
             if abs(da) + abs(db) < tol * (1 + abs(st["a"]) + abs(st["b"])):
                 st["done"] = True
+    if not all(v["done"] for v in state.values()):
+        raise RuntimeError(f"sigmoid calibration did not settle within {max_iter} steps")
     rows = [(*k, v["a"], v["b"], v["n_pos"], v["n_neg"]) for k, v in state.items()]
     return spark.createDataFrame(
         rows, f"{key_schema + ', ' if by else ''}a double, b double, n_pos bigint, n_neg bigint")
@@ -130,9 +130,3 @@ def calibrate_isotonic(df: DataFrame, by: Sequence[str], label: str = "label",
     for p_ in parts[1:]:
         out = out.unionByName(p_)
     return out
-
-
-def interpolate_isotonic(table: pd.DataFrame, scores: np.ndarray) -> np.ndarray:
-    """Calibrated values of new scores: linear between fitted points, clipped at the ends."""
-    t = table.sort_values("score")
-    return np.interp(scores, t["score"].to_numpy(), t["calibrated"].to_numpy())

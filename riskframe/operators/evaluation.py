@@ -134,7 +134,7 @@ def roc_auc(df: DataFrame, by: Sequence[str], label: str = "label",
     agg = wins.groupBy(*by).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
                                 F.sum("w").alias("w"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("w") / (F.col("n_pos") * F.col("n_neg")))
+                 F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg")))
     return agg.select(*by, "n_pos", "n_neg", auc.alias("auc"))
 
 

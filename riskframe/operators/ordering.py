@@ -145,6 +145,5 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Order,
 
 def row_number_within(df: DataFrame, keys: Sequence[str], order: Order,
                       out: str = "rn", slices: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... within each key in ``order`` (a total order), skew-safe."""
-    res = running_totals(df, keys, order, {out: F.lit(1)}, slices)
-    return res.withColumn(out, F.col(out).cast("int"))
+    """Number rows 1, 2, ... (bigint) within each key in ``order`` (a total order), skew-safe."""
+    return running_totals(df, keys, order, {out: F.lit(1)}, slices)

@@ -30,11 +30,6 @@ def disease_key(c: Column) -> Column:
     return F.when(k.isin(list(DISEASES)), k)
 
 
-def feature_vector(m: Column, spec: DiseaseSpec) -> Column:
-    """The spec's features in registry order from a map; absent keys give 0.0."""
-    return F.array(*[F.coalesce(F.try_element_at(m, F.lit(f)), F.lit(0.0)) for f in spec.feature_names])
-
-
 def _feature_specs() -> Column:
     """disease -> its features as (name, lo, hi) structs in registry order, as one literal map."""
     return F.create_map(*[x for s in DISEASES.values() for x in (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import cleaning, features as feat, monitoring, profiling, sampling
 from riskframe.operators.followups import confirmed_cases
 from riskframe.registry import DIABETES
-from riskframe.session import shared_dir
+from riskframe.session import path_exists, path_state, shared_dir
 from riskframe.sources.tables import Tables
 
 DIABETES_FEATURES = DIABETES.feature_names
@@ -23,20 +24,33 @@ ASSESSMENT_COLUMNS = {"Glucose": "glucose", "BloodPressure": "blood_pressure",
 def output_location(spark: SparkSession, kind: str, folder: str, *params: object) -> str:
     """A stable place under the shared folder for an output derived from ``folder``.
 
-    The same input and parameters always map to the same place, so writes
-    that skip an existing output are idempotent across runs.
+    The same tables and parameters always map to the same place, so writes
+    that skip an existing output are idempotent across runs. Tables that have
+    changed since (by size or time) map to another place.
     """
-    tag = hashlib.sha1("|".join([folder.rstrip("/"), *map(str, params)]).encode()).hexdigest()[:12]
+    folder = folder.rstrip("/")
+    state = path_state(spark, f"{folder}/*.parquet")
+    tag = hashlib.sha1("|".join([folder, str(state), *map(str, params)]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{kind}/{tag}"
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path`` unless something is already there."""
-    w = df.write.mode("ignore")
+    """Write ``df`` as Parquet below ``path`` unless a finished write is there; return its folder.
+
+    Each write has a folder of its own, and only one that Spark has marked
+    as successful counts, so what an interrupted write left is never read.
+    """
+    spark = df.sparkSession
+    finished = [name for name, _, _ in path_state(spark, f"{path}/*")
+                if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    if finished:
+        return f"{path}/{finished[0]}"
+    target = f"{path}/{uuid.uuid4().hex[:12]}"
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+    w.parquet(target)
+    return target
 
 
 def diabetes_cohort(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def train_all_diseases(spark: SparkSession, folder: str, force_retrain: bool = F
             td, _ = _train_and_save(spark, folder, d, store)
             return d, "trained", td.metrics["auc"], None
         except Exception as exc:  # a disease whose data or fit fails is reported, not fatal
-            return d, "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}"
+            return d, "failed", None, f"{type(exc).__name__}: {exc}"
 
     results = {d: r for d, *r in run_parallel([lambda d=d: attempt(d) for d in to_train])}
     rows = []
@@ -203,32 +203,21 @@ def compare_models(spark: SparkSession, folder: str, default: BoostPreset = DEFA
     tun_s = tun_s.cache()
     ab = platt(tun_s)
     sig = tun_s.withColumn("score", 1.0 / (1.0 + F.exp(F.lit(ab[0]) * F.col("score") + F.lit(ab[1]))))
-    iso_table = calibration.calibrate_isotonic(tun_s.withColumn("_g", F.lit(1)), ["_g"], LABEL,
-                                               "score").toPandas()
-    xs = sorted(zip(iso_table.score, iso_table.calibrated))
-    iso = tun_s.withColumn("score", _interpolate(F.col("score"), xs))
+    # the fitted table has every score of these rows, so a join on the score applies it
+    table = calibration.calibrate_isotonic(tun_s, [], LABEL, "score").select("score", "calibrated")
+    iso = tun_s.join(table, "score").select(KEY, LABEL, F.col("calibrated").alias("score"))
     rows = []
     for name, df in (("logistic", lr_s), ("boosted_default", def_s), ("boosted_tuned", tun_s),
                      ("calibrated_sigmoid", sig), ("calibrated_isotonic", iso)):
         m = metrics(df)
         rows.append((name, m["n"], m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"],
                      m["brier"]))
+    tun_s.unpersist()
     ps.release()
     return spark.createDataFrame(rows, "model string, n_test bigint, auc double, accuracy double, "
                                        "precision double, recall double, f1 double, brier double")
 
 
-def _interpolate(x, points):
-    """Piecewise-linear map through sorted (x, y) points, clipped at both ends, as a Column."""
-    if not points:
-        return x
-    expr = F.lit(points[-1][1])
-    for (x0, y0), (x1, y1) in reversed(list(zip(points[:-1], points[1:]))):
-        seg = F.lit(y0) + (x - F.lit(x0)) * F.lit((y1 - y0) / (x1 - x0) if x1 != x0 else 0.0)
-        expr = F.when(x <= F.lit(x1), seg).otherwise(expr)
-    return F.when(x <= F.lit(points[0][0]), F.lit(points[0][1])).otherwise(expr)
-
-
 def compare_imbalance(spark: SparkSession, folder: str, preset: BoostPreset = DEFAULT) -> DataFrame:
     """Plain, weighted, oversampled and oversampled-with-old-weight boosted trees on one split."""
     ps, s = _diabetes_split(spark, folder, oversample_below=None, weighted=True)
@@ -258,7 +247,7 @@ def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5,
                          preset: BoostPreset = DEFAULT) -> DataFrame:
     """Boosted trees on the 8 base features against 17 with engineered ones: test and CV quality."""
     cohort, s = load_training_cohort(spark, folder, "diabetes")
-    split = sampling.stratified_split(cohort, KEY, LABEL)
+    split = sampling.stratified_split(cohort, KEY, LABEL).cache()
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     folds = sampling.stratified_folds(train, KEY, LABEL, k).cache()
@@ -277,11 +266,13 @@ def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5,
         n_pos, n_neg = (tr_s.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)).first())
         w = n_neg / max(n_pos, 1)
         tr_s = tr_s.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(w)).otherwise(1.0))
-        return tr_s, te_s
+        return tr_s.cache(), te_s
 
     def evaluate(tr, te, cols):
         tr_s, te_s = prepared(tr, te, cols)
-        return metrics(tree_scores(fit_trees(tr_s, cols, preset), te_s, cols))
+        m = metrics(tree_scores(fit_trees(tr_s, cols, preset), te_s, cols))
+        tr_s.unpersist()
+        return m
 
     tasks = []
     for cols in (base, eng):
@@ -298,6 +289,7 @@ def compare_feature_sets(spark: SparkSession, folder: str, k: int = 5,
         rows.append((name, len(cols), test_m["auc"], sum(cv) / len(cv) if cv else None,
                      test_m["recall"], test_m["precision"], test_m["f1"]))
     folds.unpersist()
+    split.unpersist()
     return spark.createDataFrame(rows, "feature_set string, n_features int, test_auc double, "
                                        "cv_auc double, recall double, precision double, f1 double")
 
@@ -522,12 +514,14 @@ def shap_dependence(spark: SparkSession, folder: str, top: int | None = 4) -> Da
 def patient_report(spark: SparkSession, folder: str, top: int = 6) -> DataFrame:
     """Report rows per patient, with the diabetes model's strongest attributions for
     patients whose latest assessment is a diabetes one."""
+    from riskframe.operators.ordering import latest_per_key
     from riskframe.operators.records import features_from_record
     from riskframe.operators.report import patient_report as report
     t = Tables(spark, folder)
     model, _, table = _diabetes_explained(spark, folder)
     feats = model.features
-    rows = features_from_record(t.assessments, t.patients)
+    latest = latest_per_key(t.assessments, ["patient_id"], ["created_at", "id"], []).select("id")
+    rows = features_from_record(t.assessments.join(latest, "id", "left_semi"), t.patients)
     filled = feat.FillValues(model.fills).apply(rows)
     scaled = model.scaling.apply(filled.select("id", *feats,
                                                *[F.col(c).alias(f"v_{c}") for c in feats]), feats)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import audit, followups, records
-from riskframe.session import new_output_path
+from riskframe.session import new_output_path, path_exists, shared_dir
 from riskframe.sources.tables import Tables
 
 AS_OF_WORKLIST = dt.date(2024, 12, 1)
@@ -105,4 +106,18 @@ def audit_by_action(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_events(Tables(spark, folder).score_requests)
+    """One audit event per scoring call, appended to the audit table that this job keeps.
+
+    Events that the table already has are not appended again.
+    """
+    t = Tables(spark, folder)
+    events = audit.audit_events(t.score_requests)
+    path = audit_table(spark, folder)
+    kept = spark.read.schema(t.audit_logs.schema).parquet(path) if path_exists(spark, path) else t.audit_logs.limit(0)
+    audit.new_audit_rows(events, kept).write.mode("append").parquet(path)
+    return events
+
+
+def audit_table(spark: SparkSession, folder: str) -> str:
+    """Where the audit events of the calls in ``folder`` are kept."""
+    return f"{shared_dir(spark)}/audit/calls/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"

@@ -36,7 +36,11 @@ LABEL = "label"
 
 @dataclass(frozen=True)
 class BoostPreset:
-    """Boosted-tree settings. Leaves are grown level by level, so ``leaves`` sets the depth."""
+    """Boosted-tree settings.
+
+    Trees grow level by level, so the depth is the greatest whose full tree
+    has at most ``leaves`` leaves.
+    """
     trees: int
     learning_rate: float
     leaves: int
@@ -46,7 +50,7 @@ class BoostPreset:
 
     @property
     def depth(self) -> int:
-        return max(1, math.ceil(math.log2(max(self.leaves, 2))))
+        return max(1, int(math.log2(max(self.leaves, 2))))
 
     def classifier(self, weight_col: str | None = None, seed: int = sampling.SEED) -> GBTClassifier:
         subset = "all" if self.feature_fraction >= 1.0 else repr(float(self.feature_fraction))
@@ -164,9 +168,11 @@ def tree_scores(model, df: DataFrame, features: Sequence[str], out: str = "score
 
 def metrics(scored: DataFrame, score: str = "score", threshold: float = 0.5) -> dict:
     """AUC (ties half), accuracy, precision, recall, F1 and Brier of one scored frame."""
-    auc = ev.roc_auc(scored, [], LABEL, score).first()
-    m = ev.with_metrics(ev.confusion(scored, [], LABEL, score, threshold)).first()
-    brier = ev.brier_score(scored, [], LABEL, score).first()
+    held = scored.select(LABEL, score).persist(StorageLevel.MEMORY_AND_DISK)
+    auc = ev.roc_auc(held, [], LABEL, score).first()
+    m = ev.with_metrics(ev.confusion(held, [], LABEL, score, threshold)).first()
+    brier = ev.brier_score(held, [], LABEL, score).first()
+    held.unpersist()
     return {"auc": auc["auc"], "accuracy": m["accuracy"], "precision": m["precision"],
             "recall": m["recall"], "f1": m["f1"], "brier": brier["brier"],
             "n": int(brier["n"] or 0)}

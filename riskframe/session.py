@@ -75,6 +75,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def path_state(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Name, total bytes and time of change of each file or folder that matches ``pattern``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted((s.getPath().getName(), fs.getContentSummary(s.getPath()).getLength(), s.getModificationTime())
+                  for s in fs.globStatus(hpath) or [])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` reliably into the shared folder (never a local checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -85,18 +93,9 @@ def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 __all__ = [
     "build_session", "shared_dir", "ensure_checkpoint_dir", "new_output_path",
-    "path_exists", "cut_lineage", "default_parallelism", "local_path", "is_local_fs",
+    "path_exists", "cut_lineage", "default_parallelism",
 ]
 
 

@@ -15,14 +15,24 @@ from pyspark.sql.types import StructType
 
 def read_cohort_csv(spark: SparkSession, path: str, schema: StructType | str,
                     header: bool = True, names: Sequence[str] | None = None) -> DataFrame:
-    """Read a cohort CSV. ``names`` renames the schema's columns for files without a header."""
+    """Read a cohort CSV into the columns of ``schema``.
+
+    With a header, columns are matched by name: they may stand in any order,
+    but all files of a folder must have the same one, and each column of the
+    schema must be there. Without one they are read in the schema's order, and
+    ``names`` may rename them.
+    """
     st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if names is not None:
         st = StructType([f.__class__(n, f.dataType, f.nullable) for n, f in zip(names, st.fields)])
-    df = (spark.read.schema(st).option("header", header).option("encoding", "UTF-8")
-          .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
-    first = st.fields[0].name
-    return df.withColumnRenamed(first, first.lstrip("﻿"))
+    reader = spark.read.option("header", header).option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+    if not header:
+        return reader.schema(st).csv(path)
+    found = [c.lstrip("\ufeff") for c in reader.csv(path).columns]
+    if sorted(found) != sorted(st.names):
+        raise ValueError(f"{path} has the columns {found}, not {st.names}")
+    in_file = StructType([st[c] for c in found])
+    return reader.schema(in_file).option("enforceSchema", False).csv(path).select(*st.names)
 
 
 def non_null_cells(df: DataFrame, cols: Sequence[str]) -> F.Column:
@@ -30,19 +40,3 @@ def non_null_cells(df: DataFrame, cols: Sequence[str]) -> F.Column:
     for c in cols:
         total = total + F.when(F.col(c).isNotNull(), 1).otherwise(0)
     return total.cast("int")
-
-
-def write_csv_lines(df: DataFrame, path: str, header: bool = True, bom: bool = False,
-                    crlf: bool = False) -> None:
-    """Write ``df`` as one CSV file of plain values (NULL as an empty cell)."""
-    end = "\r" if crlf else ""
-    cols = df.columns
-    line = F.concat(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]),
-                    F.lit(end))
-    body = df.select(F.lit(1).alias("_part"), F.monotonically_increasing_id().alias("_o"),
-                     line.alias("value"))
-    if header:
-        head = (("﻿" if bom else "") + ",".join(cols)) + end
-        body = df.sparkSession.createDataFrame([(0, 0, head)], "_part int, _o long, value string") \
-            .unionByName(body)
-    body.orderBy("_part", "_o").coalesce(1).select("value").write.mode("errorifexists").text(path)

@@ -1,7 +1,8 @@
 """Record tables written under older layouts, read into the current schema.
 
 Columns an older layout lacks are added as typed NULLs; columns present are
-cast to their current types; extra columns are kept at the end.
+cast to their current types; extra columns are kept at the end. A folder may
+mix files of several layouts.
 """
 
 from __future__ import annotations
@@ -23,4 +24,4 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a record table at ``path`` (any layout) into the current schema of ``table``."""
-    return conform(spark.read.parquet(path), table)
+    return conform(spark.read.option("mergeSchema", True).parquet(path), table)
