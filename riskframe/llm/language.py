@@ -125,14 +125,13 @@ def learn_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS, max_entries:
     labelled = docs.where("lang is not null and doc_id is not null")
     chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.distinct()), "doc_id")
-    counts = (sample.select("lang", "text").mapInArrow(_count, "lang string, level int, hash long, n long")
-              .groupBy("level", "hash", "lang").agg(F.sum("n").alias("n"))
-              .groupBy("level", "hash").agg(F.sum("n").alias("total"), F.map_from_entries(
-                  F.collect_list(F.struct("lang", "n"))).alias("by"))
-              .orderBy(F.desc("total"), "level", "hash").limit(max_entries).toPandas())
     rows = sample.groupBy("lang").count().orderBy("lang").collect()
     langs = [r["lang"] for r in rows]
-    n = np.array([[by.get(x, 0) for x in langs] for by in counts["by"]], float).reshape(len(counts), len(langs))
+    by = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{k}") for k, x in enumerate(langs)]
+    counts = (sample.select("lang", "text").mapInArrow(_count, "lang string, level int, hash long, n long")
+              .groupBy("level", "hash").agg(F.sum("n").alias("total"), *by)
+              .orderBy(F.desc("total"), "level", "hash").limit(max_entries).toPandas())
+    n = counts[[f"n{k}" for k in range(len(langs))]].to_numpy(float)
     level = counts["level"].to_numpy()
     for k in set(level.tolist()):
         part = n[level == k] + 0.5
