@@ -32,6 +32,7 @@ from riskframe.session import ensure_checkpoint_dir
 
 KEY = "_key"
 LABEL = "label"
+ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -156,8 +157,14 @@ def fit_trees(train: DataFrame, features: Sequence[str], preset: BoostPreset,
     """Fit boosted trees. The shared folder is registered first, so MLlib checkpoints the
     boosting lineage every ten rounds and a lost executor never replays hundreds of them."""
     ensure_checkpoint_dir(train.sparkSession)
-    data = assemble(train, features).select("features", LABEL, *([weight_col] if weight_col else []))
-    return preset.classifier(weight_col).fit(data.withColumn(LABEL, F.col(LABEL).cast("double")))
+    data = assemble(train, features).select("features", F.col(LABEL).cast("double").alias(LABEL),
+                                            *([weight_col] if weight_col else [])).cache()
+    # boosting runs several jobs per tree, so their cost is that of their number of tasks
+    sized = data.repartition(-(-max(1, data.count()) // ROWS_PER_TASK)).cache()
+    model = preset.classifier(weight_col).fit(sized)
+    sized.unpersist()
+    data.unpersist()
+    return model
 
 
 def tree_scores(model, df: DataFrame, features: Sequence[str], out: str = "score") -> DataFrame:
