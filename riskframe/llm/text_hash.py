@@ -8,6 +8,7 @@ runs of about ``CHUNK_BYTES``; a longer text is one run of its own.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Caches of other tasks of this process. Spark reuses Python processes, so hashing empties them first.
+KEPT_BETWEEN_TASKS: list[dict] = []
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -111,6 +114,9 @@ def byte_values(data: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
     """Hash the words of every text, with A-Z taken as a-z."""
+    for cache in filter(None, KEPT_BETWEEN_TASKS):
+        cache.clear()
+        gc.collect()
     data, offsets = text_buffer(texts)
     for start, end in runs(offsets):
         raw = data[offsets[start]:offsets[end]]

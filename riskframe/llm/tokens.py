@@ -16,6 +16,8 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
+from riskframe.llm.text_hash import KEPT_BETWEEN_TASKS
+
 #: Texts held in a cache before the unused ones are forgotten, which bounds its memory.
 MAX_PARTS = 400_000
 
@@ -111,6 +113,7 @@ class CachedTokenizer:
 
 
 _LOADED: dict[str, CachedTokenizer] = {}
+KEPT_BETWEEN_TASKS.append(_LOADED)
 
 
 def cached_tokenizer(path: str) -> CachedTokenizer:
