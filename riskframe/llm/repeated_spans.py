@@ -120,8 +120,9 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     prepare(docs.sparkSession)
     runs = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         _hash_spans(min_words), "doc_id long, start int, size int, hash long"))
-    first = (runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-             .where("n > 1").select("hash", "first"))
+    # stored, so that the join reads it through an exchange of its own and Spark can split a frequent hash
+    first = stored(runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+                   .where("n > 1").select("hash", "first"))
     again = (runs.join(first, "hash").where(F.struct("doc_id", "start") != F.col("first"))
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"),
                                     F.array_sort(F.collect_set("first.doc_id")).alias("first_doc_ids")))
