@@ -188,7 +188,8 @@ def _in_pairs_of_blocks(members: DataFrame, key: str, blocks: F.Column, *columns
 def _alike_by_sketch(nodes: DataFrame, similarity: float) -> DataFrame:
     """Groups of nodes that may be linked: ``(node, component)``."""
     keyed = nodes.select("node", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # stored, so that the join reads it through an exchange of its own and Spark can split a frequent key
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     members = keyed.join(shared, "key").join(nodes.select("node", "n_shingles", "samples", "sketch"), "node")
 
     def matcher(rows: pa.StructArray) -> Callable:

@@ -108,8 +108,9 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners:
         .withColumn("row", F.monotonically_increasing_id()))
     each = scanned.select("row", "repository", "owner", F.explode("spans").alias("span"))
     held = each.select(F.col("span.hash").alias("hash"), "repository", "owner").distinct()
-    owners = held.groupBy("hash").agg(F.count_distinct("repository").alias("n_repositories"),
-                                      F.count_distinct("owner").alias("n_owners"))
+    # stored, so that the join reads it through an exchange of its own and Spark can split a frequent value
+    owners = stored(held.groupBy("hash").agg(F.count_distinct("repository").alias("n_repositories"),
+                                             F.count_distinct("owner").alias("n_owners")))
     judged = (each.select("row", "span", F.col("span.hash").alias("hash")).join(owners, "hash")
               .withColumn("live", F.col("n_owners") <= max_owners)
               .where((F.col("span.rank") < 3) | F.col("live"))
