@@ -139,6 +139,33 @@ def test_repeated_passages_stay_once(spark):
     assert (got[7].text, got[8].text, got[9].text) == (None, "", "Yes. No.")
 
 
+def test_any_long_passage_is_found(spark):
+    rng = random.Random(8)
+    texts = {}
+    for k in range(60):
+        shared = words(rng, 51, (1, 3, 10**9)[k % 3])
+        if k % 2:
+            shared[5 + k % 9::(19, 45)[k % 4 // 2]] = [f"{w}." for w in shared[5 + k % 9::(19, 45)[k % 4 // 2]]]
+        for copy in (0, 100):
+            before, after = (words(rng, rng.randrange(30), 10**9) for _ in range(2))
+            texts[copy + k] = (" \n" if copy else " ").join([*before, *shared, *after])
+    got = {r.doc_id: r for r in remove_repeated_spans(documents(spark, texts)).collect()}
+    assert all(len(got[100 + k].text.split()) <= len(texts[100 + k].split()) - 20 for k in range(60))
+
+
+def test_overlapping_repeats_leave_the_first(spark):
+    got = {r.doc_id: r.text for r in remove_repeated_spans(documents(spark, {1: "la " * 90, 2: "la " * 70})).collect()}
+    assert got == {1: "la " * 20, 2: ""}
+
+
+def test_short_last_sentence_of_a_passage_goes_too(spark):
+    rng = random.Random(9)
+    shared = " ".join(" ".join(words(rng, n, 10**9)) + "." for n in (12, 12, 4))
+    got = {r.doc_id: r.text for r in remove_repeated_spans(documents(spark, {
+        1: f"One. {shared} Two more words.", 2: f"Three. {shared} Four others."})).collect()}
+    assert got[2] == "Three. Four others."
+
+
 def test_secret_spans_and_owners(spark):
     live, example, odd = "9f8e7d6c5b4a39281706", "AKIA" + "EXAMPLE0" * 2, "Zk3vQ9xT7bL2mN8pR4wY"
     texts = [(i, f"key {example} é") for i in range(1, 6)] + [
