@@ -15,7 +15,9 @@ Large groups are compared in pairs of blocks of bounded size, in separate tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +29,27 @@ from riskframe.llm.components import components
 from riskframe.llm.storage import prepare, stored
 from riskframe.llm.text_hash import WHITE_SPACE, mix, word_hashes
 
-BANDS, BAND_ROWS = 24, 6
+BAND_ROWS = 6
+#: Of pairs right at the wanted similarity, about one in so many shares no band.
+PAIRS_PER_MISS = 80_000
 SAMPLE_BITS = 11
 SKETCH_BITS = 1024
 #: Nodes of one band key in a block, and shingles of one group in a block.
 NODES_PER_BLOCK, SHINGLES_PER_BLOCK = 512, 250_000
 
-_RNG = np.random.default_rng(7)
-_FLIP = _RNG.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint64).astype(np.uint32)
-_TIMES = _RNG.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
-_PLACE = _RNG.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+
+def band_count(similarity: float) -> int:
+    """Bands that miss no more than one in ``PAIRS_PER_MISS`` pairs of this similarity."""
+    return math.ceil(math.log(PAIRS_PER_MISS) / -math.log1p(-similarity ** BAND_ROWS)) if similarity < 1 else 1
+
+
+@cache
+def _hashing(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers that make one hash function of each row of ``bands`` bands."""
+    rng, n = np.random.default_rng(7), bands * BAND_ROWS
+    flip, times = rng.integers(0, 1 << 32, (2, n), dtype=np.uint64).astype(np.uint32)
+    return flip, times | np.uint32(1), rng.integers(0, 1 << 63, n, dtype=np.uint64) | np.uint64(1)
+
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, node long, bands array<long>, samples int, sketch binary"
 
@@ -67,12 +80,13 @@ def node_of(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    values = np.full(BANDS * BAND_ROWS, 0xFFFFFFFF, np.uint32)
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
+    flip, times, place = _hashing(bands)
+    values = np.full(bands * BAND_ROWS, 0xFFFFFFFF, np.uint32)
     top = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(top), 1024):
-        np.minimum(values, ((top[at:at + 1024, None] ^ _FLIP) * _TIMES).min(0), out=values)
-    parts = mix((values.astype(np.uint64) + np.uint64(1)) * _PLACE).reshape(BANDS, BAND_ROWS)
+        np.minimum(values, ((top[at:at + 1024, None] ^ flip) * times).min(0), out=values)
+    parts = mix((values.astype(np.uint64) + np.uint64(1)) * place).reshape(bands, BAND_ROWS)
     return mix(parts.sum(1, dtype=np.uint64)).astype(np.int64)
 
 
@@ -84,19 +98,19 @@ def odd_sketch(shingles: np.ndarray) -> tuple[int, bytes]:
     return len(least), np.packbits(parity.astype(np.uint8)).tobytes()
 
 
-def _signatures(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signatures(words: int, n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, node, bands, samples, sketch = [], [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 size.append(len(s))
                 node.append(node_of(s))
-                bands.append(band_keys(s))
+                bands.append(band_keys(s, n_bands))
                 n, bits = odd_sketch(s)
                 samples.append(n)
                 sketch.append(bits)
             flat = np.concatenate(bands) if bands else np.zeros(0, np.int64)
-            offsets = pa.array(np.arange(len(size) + 1) * BANDS, pa.int32())
+            offsets = pa.array(np.arange(len(size) + 1) * n_bands, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64()),
                  pa.ListArray.from_arrays(offsets, pa.array(flat)), pa.array(samples, pa.int32()),
@@ -126,7 +140,11 @@ def linked(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tu
 
 def sketch_matcher(similarity: float, sizes: np.ndarray, samples: np.ndarray,
                    sketches: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Whether two sketches agree with the given similarity, four deviations allowed."""
+    """Whether two sketches agree with the given similarity, five deviations allowed.
+
+    Three things vary: how many bins the union fills, how many of their samples
+    are common, and how many differing samples meet in one bit of the bitmap.
+    """
     bins = 1 << SAMPLE_BITS
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
@@ -134,8 +152,14 @@ def sketch_matcher(similarity: float, sizes: np.ndarray, samples: np.ndarray,
         share = np.maximum(1 - 2 * odd / SKETCH_BITS, 1e-3)
         common = (samples[others] + samples[one] + SKETCH_BITS / 2 * np.log(share)) / 2
         total = (sizes[others] + sizes[one]) / (1 + similarity)
-        least = similarity * bins * -np.expm1(-total / bins)
-        return common >= 0.95 * least - 3
+        empty = np.exp(-total / bins)
+        filled = bins * (1 - empty)
+        differ = 2 * (1 - similarity) * filled
+        even = np.exp(-2 * differ / SKETCH_BITS)
+        variance = (similarity ** 2 * bins * empty * (1 - (1 + total / bins) * empty)
+                    + similarity * (1 - similarity) * filled * (1 - filled / total)
+                    + (SKETCH_BITS / 4 * (1 / even ** 2 - 1) - differ) / 4)
+        return common >= similarity * filled - 5 * np.sqrt(variance) - 3
     return near
 
 
@@ -236,7 +260,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     a NULL ``component_id``.
     """
     prepare(docs.sparkSession)
-    signatures = stored(docs.select("doc_id", "text").mapInArrow(_signatures(words), SIGNATURE_SCHEMA))
+    signatures = stored(docs.select("doc_id", "text").mapInArrow(_signatures(words, band_count(percent / 100)), SIGNATURE_SCHEMA))
     nodes = stored(signatures.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"),
         *[F.first(c).alias(c) for c in ("n_shingles", "bands", "samples", "sketch")]))

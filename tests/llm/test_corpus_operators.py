@@ -17,7 +17,7 @@ from riskframe.llm.components import components
 from riskframe.llm.contamination import build_index, contamination, search
 from riskframe.llm.language import learn_languages, predict_language
 from riskframe.llm.masking import mask_live_secrets
-from riskframe.llm.near_dups import near_duplicates
+from riskframe.llm.near_dups import band_count, near_duplicates, odd_sketch, sketch_matcher
 from riskframe.llm.neighbours import nearest_vectors
 from riskframe.llm.packing import pack_documents, packing_plan
 from riskframe.llm.quality import fit_quality, quality_of
@@ -82,6 +82,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_long_texts_at_the_threshold_pass_the_sketches():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        union = rng.integers(0, 1 << 64, 20_000, dtype=np.uint64)
+        pair = [np.sort(union[:18_000]), np.sort(np.delete(union, np.s_[16_000:18_000]))]
+        samples, sketches = zip(*map(odd_sketch, pair))
+        bits = np.array([np.frombuffer(s, np.uint64) for s in sketches])
+        assert sketch_matcher(0.8, np.array([18_000, 18_000]), np.array(samples), bits)(0, np.array([1])).all()
+    assert all((1 - s ** 6) ** band_count(s) <= 1 / 80_000 for s in (0.5, 0.8, 0.85, 0.95))
+
+
 def test_near_duplicates_of_repeated_rows_and_missing_ids(spark):
     text = "a b c d e f g"
     got = near_duplicates(documents(spark, [(5, text), (5, text), (3, text), (None, text)])).collect()
