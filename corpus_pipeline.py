@@ -28,8 +28,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share at least 80 % of their five-word shingles, keep the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Of rows that share at least 80 % of their five-word shingles, keep one: that with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` count as the largest. Ids may repeat, so rows are told apart by a key of their own.
+    """
+    # stored, because the keys depend on how the rows are read
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    ids = keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = stored(ids.groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,11 @@ def test_stages(spark, odd_dir):
     assert counts[0] > counts[1] > counts[2] > counts[3] == counts[4] > counts[0] / 2
     packed = corpus_pipeline.pack(spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, other = "a b c d e f g h", "q r s t u v w x"
+    rows = [(3, one), (3, one), (None, one), (5, one), (5, other), (None, "k l m n o p"), (None, "k l m n o p"), (7, None), (7, None)]
+    got = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(3, one), (5, other), (None, "k l m n o p"), (7, None), (7, None)], key=str)
