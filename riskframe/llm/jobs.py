@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,9 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.quality import fit_quality, quality_of
 from riskframe.llm.repeated_spans import remove_repeated_spans
 from riskframe.llm.secrets import find_secrets
+from riskframe.llm.set_join import join_similar
 from riskframe.llm.token_store import read_tokens, write_tokens
+from riskframe.llm.vector_codes import fit_codes
 from riskframe.llm.warc import read_archives, write_archives
 from riskframe.session import new_output_path
 from riskframe.sources.tables import read_table
@@ -69,12 +72,26 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by at least 90 % of their three-word shingles, with no link left out."""
+    return join_similar(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all vectors."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with the coding error of each one and of its label."""
+    coded, books = fit_codes(read_table(spark, folder, "embeddings"), "label")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    of_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from documents not held out."""
     docs = read_table(spark, folder, "documents")

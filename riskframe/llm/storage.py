@@ -20,6 +20,22 @@ def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Rewritten:
+    """A table that is stored anew in each round; the version before is deleted once the new one is whole."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._path
+        self._path = new_output_path(spark, "llm")
+        df.write.option("compression", "zstd").parquet(self._path)
+        if before:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return spark.read.schema(df.schema).parquet(self._path)
+
+
 def prepare(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the executors."""
     ship_package(spark)
