@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import components
 from riskframe.llm.near_dups import node_of, shingle_sets
-from riskframe.llm.storage import prepare, stored
+from riskframe.llm.storage import likely_rows, prepare, stored
 from riskframe.llm.text_hash import mix
 
 #: Shingles of a group that one task compares at once.
@@ -63,6 +63,18 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _shared_in_batch(nodes: np.ndarray, keys: list[np.ndarray]) -> tuple[pa.ListArray, pa.ListArray]:
+    """Each set's keys that no earlier set of the batch has, and the earlier sets that have its other keys."""
+    owner, flat = np.repeat(np.arange(len(keys)), list(map(len, keys))), np.concatenate([np.zeros(0, np.uint64), *keys])
+    _, first, which = np.unique(flat, return_index=True, return_inverse=True)
+    new = first[which] == np.arange(len(flat))
+    pairs = np.unique(np.stack([owner[~new], owner[first[which[~new]]]], 1), axis=0)
+    pairs = pairs[nodes[pairs[:, 0]] != nodes[pairs[:, 1]]]
+    bounds = np.arange(len(keys) + 1)
+    return (pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[new], bounds), pa.int32()), pa.array(flat[new].astype(np.int64))),
+            pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs[:, 0], bounds), pa.int32()), pa.array(nodes[pairs[:, 1]])))
+
+
 class _Lists:
     """Sets of one group with a position-ordered list of sets for each shingle."""
 
@@ -225,15 +237,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, node, keys = [], [], []
-            for s in shingle_sets(batch.column(1), words):
+            for s, known in zip(shingle_sets(batch.column(1), words), batch.column(0).is_valid().to_pylist()):
                 size.append(len(s))
                 node.append(node_of(s))
-                keys.append(part_keys(s, percent).astype(np.int64))
-            cuts = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                keys.append(part_keys(s, percent) if known else s[:0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64()),
-                 pa.ListArray.from_arrays(cuts, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                ["doc_id", "n_shingles", "node", "keys"])
+                 *_shared_in_batch(np.array(node, np.int64), keys)], ["doc_id", "n_shingles", "node", "keys", "linked"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,12 +253,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), pa.array([s.tobytes() for s in found], pa.binary())],
                                              [*rest, "shingles"]).filter(same)
 
-    signed = stored(docs.select("doc_id", "text").mapInArrow(signatures, "doc_id long, n_shingles long, node long, keys array<long>"))
+    signed = stored(docs.select("doc_id", "text").mapInArrow(signatures, "doc_id long, n_shingles long, node long, keys array<long>, linked array<long>"))
     usable = signed.where("doc_id is not null and n_shingles > 0")
-    keyed = usable.select("node", F.explode("keys").alias("key"))
-    # stored, so that Spark can split the join on a frequent key
-    shared = stored(keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"))
-    groups = stored(components(keyed.join(shared, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))))
+    # a key has at most one set of each batch here, however frequent it is
+    in_order = Window.partitionBy("key").orderBy("node")
+    chained = (usable.select("node", F.explode("keys").alias("key"))
+               .select(F.col("node").alias("a"), F.lag("node").over(in_order).alias("b")).where("a <> b"))
+    groups = stored(components(chained.union(usable.select("node", F.explode("linked")))))
 
     nodes = stored(usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     grouped = groups.join(nodes, "node")
@@ -257,7 +268,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         "component", "node", "doc_id", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")))
 
     def with_sets(chosen: DataFrame) -> DataFrame:
-        return docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id").mapInArrow(
+        return likely_rows(docs.select("doc_id", "text"), "doc_id", chosen.select("doc_id")).join(chosen, "doc_id").drop("doc_id").mapInArrow(
             sets, "component long, node long, blocks long, block long, shingles binary")
 
     links = stored(_links(with_sets(placed), percent, "component", "block"))

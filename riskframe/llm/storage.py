@@ -20,6 +20,25 @@ def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and few others; none is moved to find them.
+
+    A bitmap with about 16 bits for each wanted value goes to all executors,
+    32 MB at most. Beyond 16 million values it lets more other rows pass.
+    """
+    bits = 1 << min(28, max(15, (16 * wanted.count()).bit_length()))
+
+    def place(column: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    maps = wanted.select(place(wanted[0]).alias("_at")).groupBy(F.floor(F.col("_at") / 32_768).alias("_map")).agg(
+        F.bitmap_construct_agg(F.col("_at") % 32_768).alias("_bits"))
+    at = place(df[key]) % 32_768
+    byte = F.conv(F.hex(F.substring(maps["_bits"], F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return df.join(F.broadcast(maps), F.floor(place(df[key]) / 32_768) == maps["_map"]).where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).select(df.columns)
+
+
 class Rewritten:
     """A table that is stored anew in each round; the version before is deleted once the new one is whole."""
 

@@ -8,11 +8,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.llm import set_join
 from riskframe.llm.jobs import coded_vectors, linked_documents
 from riskframe.llm.periodic_runs import find_runs, periodic_runs
 from riskframe.llm.set_join import join_similar, linking_edges, part_keys
+from riskframe.llm.storage import likely_rows
 from riskframe.llm.vector_codes import fit_codes, reassign, squared_distances
 
 
@@ -205,3 +207,11 @@ def test_joined_documents_with_repeated_rows_and_missing_ids(spark):
 def test_linked_documents_of_a_table(spark, sf_small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").orderBy("doc_id").collect()}
     assert {r.doc_id: r.component_id for r in linked_documents(spark, sf_small).collect()} == documents_by_force(texts, 3, 90)
+
+
+def test_likely_rows_keep_all_wanted(spark):
+    df = spark.range(50_000).withColumn("_bits", F.lit("x"))
+    wanted = spark.range(0, 50_000, 7).select((F.col("id") * 1).alias("other"))
+    got = {r.id for r in likely_rows(df, "id", wanted).collect()}
+    assert got >= set(range(0, 50_000, 7)) and len(got) < 12_000
+    assert likely_rows(df, "id", wanted.limit(0)).count() == 0
