@@ -36,7 +36,7 @@ def likely_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     at = place(df[key]) % 32_768
     byte = F.conv(F.hex(F.substring(maps["_bits"], F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return df.join(F.broadcast(maps), F.floor(place(df[key]) / 32_768) == maps["_map"]).where(
-        F.getbit(byte, (at % 8).cast("int")) == 1).select(df.columns)
+        F.getbit(byte, (at % 8).cast("int")) == 1).select(*[df[c] for c in df.columns])
 
 
 class Rewritten:
