@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.bands import band, prediction, round_half_even
 from riskframe.functions.text import norm_key
 from riskframe.operators.features import FillValues, Scaling
+from riskframe.operators.tree_scoring import batch_scorer, score_by_key
 from riskframe.registry import BAND_ADVICE, DIABETES, DISEASES, DiseaseSpec
+from riskframe.session import ship_package
 
 UNKNOWN_DISEASE = "unknown disease"
 
@@ -154,35 +156,23 @@ def band_columns(p: Column) -> list[Column]:
 def score_requests(requests: DataFrame, models: dict[str, ScoringModel]) -> DataFrame:
     """Score each request with its disease's model; unknown diseases and bad inputs become error rows.
 
-    Requests are split by disease with filters and the scored parts are
-    unioned back; each part is a projection over the same scan.
+    One scan serves all diseases: a batch of requests is handed to the tree
+    tables of the models that its diseases name.
     """
+    ship_package(requests.sparkSession)
+    scorers = {key: batch_scorer(requests.sparkSession, model) for key, model in models.items()}
     r = requests.withColumn("disease", norm_key(F.col("disease")))
-    out_cols = ["request_id", "received_at", "disease", "risk_prob", "risk_level", "prediction",
-                "error"]
-    unknown = r.where(~F.coalesce(F.col("disease").isin(list(models)), F.lit(False))).select(
-        "request_id", "received_at", "disease", F.lit(None).cast("double").alias("risk_prob"),
-        F.lit(None).cast("string").alias("risk_level"), F.lit(None).cast("int").alias("prediction"),
-        F.when(F.col("disease").isin(list(DISEASES)), F.lit("no model"))
-         .otherwise(F.lit(UNKNOWN_DISEASE)).alias("error"))
-    parts = [unknown]
-    for key, model in models.items():
-        rows = r.where(F.col("disease") == key)
-        m = F.col("features")
-        values = [F.coalesce(F.try_element_at(m, F.lit(f)), F.lit(0.0)) for f in model.features]
-        finite = F.lit(True)
-        for v in values:
-            finite = finite & ~F.isnan(v) & (F.abs(v) != float("inf"))
-        err = (F.when(m.isNull(), F.lit("no features"))
-                .when(F.size(m) == 0, F.lit("no features"))
-                .when(~finite, F.lit("non-finite feature value")))
-        rows = rows.select("request_id", "received_at", "disease", err.alias("error"),
-                           *[F.when(err.isNull(), v).otherwise(F.lit(0.0)).alias(f)
-                             for v, f in zip(values, model.features)])
-        scored = model.score(rows, "_p")
-        p = F.when(F.col("error").isNull(), F.col("_p"))
-        parts.append(scored.select("request_id", "received_at", "disease", *band_columns(p), "error"))
-    out = parts[0]
-    for p_ in parts[1:]:
-        out = out.unionByName(p_)
-    return out.select(*out_cols)
+    m = F.col("features")
+    names = F.create_map(*[x for key, s in scorers.items() for x in (F.lit(key), F.array(*map(F.lit, s.features)))]) \
+        if scorers else F.create_map().cast("map<string,array<string>>")
+    vector = F.transform(F.try_element_at(names, F.col("disease")), lambda f: F.coalesce(F.try_element_at(m, f), F.lit(0.0)))
+    finite = F.forall(vector, lambda v: ~F.isnan(v) & (F.abs(v) != float("inf")))
+    error = (F.when(vector.isNull() & F.col("disease").isin(list(DISEASES)), "no model")
+              .when(F.try_element_at(names, F.col("disease")).isNull(), UNKNOWN_DISEASE)
+              .when(m.isNull() | (F.size(m) == 0), "no features")
+              .when(~finite, "non-finite feature value"))
+    checked = r.select("request_id", "received_at", "disease", error.alias("error"),
+                       F.when(error.isNull(), vector).alias("_vector"))
+    p = score_by_key(scorers, F.col("disease"), F.col("_vector"))
+    scored = checked.select("request_id", "received_at", "disease", "error", p.alias("_p"))
+    return scored.select("request_id", "received_at", "disease", *band_columns(F.col("_p")), "error")

@@ -9,9 +9,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import calibration, explain, features as feat, sampling
+from riskframe.operators import calibration, evaluation as ev, explain, features as feat, sampling
 from riskframe.operators import scoring
 from riskframe.operators.followups import confirmed_cases
+from riskframe.operators.tree_scoring import batch_scorer, staged_scores
 from riskframe.plans.cohorts import output_location
 from riskframe.plans.training import (DEFAULT, KEY, LABEL, REGISTRY, TUNED, BoostPreset,
                                       assemble, fit_trees, load_training_cohort, metrics, platt,
@@ -372,6 +373,67 @@ def tune_hyperparameters(spark: SparkSession, folder: str, n_trials: int = 50, s
     return history
 
 
+# Space of the staged search: settings drawn for each trial, and the numbers of trees at which each fit is read.
+STAGED_SPACE = {"learning_rate": (0.05, 0.4), "num_leaves": (4, 16), "min_rows_per_leaf": (5, 100),
+                "feature_fraction": (0.5, 1.0), "row_fraction": (0.5, 1.0)}
+STAGES = (5, 10, 15, 20, 25, 30)
+
+
+def tune_boosted_trees(spark: SparkSession, folder: str, n_trials: int = 8, seed: int = 42, k: int = 5,
+                       space: dict | None = None, stages: tuple[int, ...] = STAGES) -> DataFrame:
+    """Search boosted-tree settings by cross-validated AUC, reading each fit at several numbers of trees.
+
+    A trial is fitted once per fold, with the most trees; its AUC with fewer
+    trees comes from the same fit. After each fold the weaker half of the trials
+    stops, by their best mean AUC so far, until two are left. One row per trial
+    and number of trees: settings, ``folds`` fitted, mean ``cv_auc`` over these,
+    ``stopped``, and ``is_best`` for the best of the trials that saw all folds
+    (then fewer trees, then the earlier trial). The best settings are fitted to
+    the whole training split and saved as a model version.
+    """
+    cohort, s = load_training_cohort(spark, folder, "diabetes")
+    train = sampling.stratified_split(cohort, KEY, LABEL).where(F.col("split") == "train").drop("split")
+    folds = sampling.stratified_folds(train, KEY, LABEL, k).cache()
+    settings = {t["trial"]: t for t in trial_settings(n_trials, seed, {"n_trees": (max(stages),) * 2} | (space or STAGED_SPACE))}
+
+    def preset_of(trial: int, n_trees: int) -> BoostPreset:
+        t = settings[trial]
+        return BoostPreset(n_trees, t["learning_rate"], t["num_leaves"], t["min_rows_per_leaf"],
+                           t["feature_fraction"], t["row_fraction"])
+
+    def staged_auc(trial: int, fold: int) -> dict[int, float | None]:
+        unit = _fit_unit(folds.where(F.col("fold") != fold), s, preset_of(trial, max(stages)))
+        scored = staged_scores(folds.where(F.col("fold") == fold), LABEL, batch_scorer(spark, unit), stages)
+        return {r["n_trees"]: r["auc"] for r in ev.roc_auc(scored, ["n_trees"], LABEL, "score").collect()}
+
+    seen: dict[tuple[int, int], list[float]] = {(t, n): [] for t in settings for n in stages}
+    fitted = dict.fromkeys(settings, 0)
+
+    def mean(trial: int, n_trees: int) -> float | None:
+        aucs = seen[trial, n_trees]
+        return sum(aucs) / len(aucs) if aucs else None
+
+    racing = list(settings)
+    for fold in range(1, k + 1):
+        for trial, aucs in zip(racing, run_parallel([lambda t=t: staged_auc(t, fold) for t in racing])):
+            fitted[trial] += 1
+            for n in stages:
+                if aucs.get(n) is not None:
+                    seen[trial, n].append(aucs[n])
+        racing.sort(key=lambda t: (-max(mean(t, n) or 0.0 for n in stages), t))
+        if fold < k:
+            racing = racing[:max(2, -(-len(racing) // 2))]
+    folds.unpersist()
+    best_trial, best_n = min(((t, n) for t in racing for n in stages), key=lambda c: (-(mean(*c) or 0.0), c[1], c[0]))
+    store = ms.ModelStore(spark, output_location(spark, "model_store/tuned", folder))
+    store.save(_fit_unit(train, s, preset_of(best_trial, best_n)), {"auc": mean(best_trial, best_n)}, n_original=train.count())
+    rows = [(t, n, x["learning_rate"], x["num_leaves"], x["min_rows_per_leaf"], x["feature_fraction"], x["row_fraction"],
+             fitted[t], mean(t, n), fitted[t] < k, (t, n) == (best_trial, best_n)) for t, x in settings.items() for n in stages]
+    return spark.createDataFrame(rows, "trial int, n_trees int, learning_rate double, num_leaves int, min_rows_per_leaf int, "
+                                       "feature_fraction double, row_fraction double, folds int, cv_auc double, "
+                                       "stopped boolean, is_best boolean")
+
+
 def retrain_from_followups(spark: SparkSession, folder: str, min_cases: int = 5,
                            triggered_by: str = "scheduler",
                            preset: BoostPreset = TUNED) -> DataFrame:
