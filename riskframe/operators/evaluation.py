@@ -127,7 +127,11 @@ def _cumulative_desc(counts: DataFrame, by: Sequence[str], score: str) -> DataFr
 def roc_auc(df: DataFrame, by: Sequence[str], label: str = "label",
             score: str = "score") -> DataFrame:
     """Exact ROC AUC with tied scores counted half; NULL when a group lacks a class."""
-    counts = score_counts(df, by, label, score)
+    return auc_of_counts(score_counts(df, by, label, score), by, score)
+
+
+def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
+    """The same from the numbers of positives and negatives (``pos``, ``neg``) at each distinct score."""
     cum = running_totals(counts, by, [(score, "asc")], {"neg_upto": F.col("neg")})
     wins = cum.select(*by, (F.col("pos") * (F.col("neg_upto") - F.col("neg") * 0.5)).alias("w"),
                       "pos", "neg")
