@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.nearest import nearest_neighbours
 from riskframe.operators.ordering import row_number_within
-from riskframe.session import cut_lineage
 
 SEED = 42
 
@@ -85,81 +85,6 @@ def smote_counts(df: DataFrame, label: str) -> tuple[int, int, int, int]:
     return lo, hi, m, big
 
 
-def _sq_dist(features: Sequence[str], prefix: str = "x_") -> Column:
-    total = None
-    for c in features:
-        d = F.col(c) - F.col(f"{prefix}{c}")
-        total = d * d if total is None else total + d * d
-    return total
-
-
-def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k: int = 5,
-                       probe: int = 16) -> DataFrame:
-    """Exact ``k`` nearest other points of every point (Euclidean, ties by smaller key).
-
-    Exact copies are handled first: a point with at least ``k`` copies takes
-    the smallest keys of its own copy group (distance 0). The others search
-    candidates that carry at most ``k + 1`` keys per distinct vector, which is
-    all any point can need from one vector, so a heavily repeated vector never
-    pairs with everything near it. The search radius ``r`` of a point is the
-    distance to its ``k``-th nearest among ``probe`` candidates on each side
-    along the widest feature; then only candidates whose coordinate lies
-    within ``r`` are compared, found by an equi-join on bands of that
-    coordinate. Returns (key, nb_key, dist, nb_rank).
-    """
-    probe = max(probe, k)
-    feats = list(features)
-    pts = points.select(key, *feats)
-    # the k + 1 smallest keys of each distinct vector: a top-k window, which Spark limits
-    # per task before the shuffle, so a heavily repeated vector sends few rows.
-    # Point-sized intermediates are checkpointed: the eager steps below (the axis, the band
-    # width) would otherwise recompute them.
-    first_keys = Window.partitionBy(*feats).orderBy(key)
-    heads = cut_lineage(pts.withColumn("_dup", F.row_number().over(first_keys))
-                        .where(F.col("_dup") <= k + 1).drop("_dup"))
-    sizes = pts.groupBy(*feats).agg(F.count(F.lit(1)).alias("_m"))
-    firsts = heads.groupBy(*feats).agg(F.sort_array(F.collect_list(key)).alias("_ids"))
-    members = pts.join(sizes, feats)
-
-    rich = members.where(F.col("_m") - 1 >= k).join(firsts, feats).select(
-        key, F.posexplode(F.slice(F.filter("_ids", lambda i: i != F.col(key)), 1, k))
-        .alias("_p", "nb_key"))
-    rich = rich.select(key, "nb_key", F.lit(0.0).alias("dist"), (F.col("_p") + 1).alias("nb_rank"))
-
-    poor = members.where(F.col("_m") - 1 < k).select(key, *feats)
-    spread = heads.agg(*[(F.max(c) - F.min(c)).alias(c) for c in feats]).first()
-    axis = max(feats, key=lambda c: (spread[c] or 0.0))
-    cands = cut_lineage(row_number_within(heads, [], [(axis, "asc"), (key, "asc")], out="_pos"))
-
-    # search radius: k-th distance among nearby candidates along the axis (an upper bound)
-    at = poor.join(cands.select(key, "_pos"), key, "left")
-    at = at.withColumn("_pos", F.coalesce("_pos", F.lit(0)))
-    near = at.select(F.col(key).alias("_x"), *[F.col(c).alias(f"x_{c}") for c in feats],
-                     F.explode(F.sequence(F.col("_pos") - probe, F.col("_pos") + probe)).alias("_pos"))
-    cand = near.join(cands, "_pos").where(F.col(key) != F.col("_x"))
-    bound = cand.groupBy("_x").agg(F.sort_array(F.collect_list(F.sqrt(_sq_dist(feats))))
-                                   .alias("_ds"))
-    bound = cut_lineage(
-        bound.select("_x", F.element_at("_ds", F.least(F.size("_ds"), F.lit(k))).alias("_r")))
-    width = bound.agg(F.percentile_approx("_r", 0.5)).first()[0] or 1.0
-    width = max(float(width), 1e-9)
-    qx = poor.join(bound, poor[key] == bound["_x"]).select(
-        "_x", *[F.col(c).alias(f"x_{c}") for c in feats], "_r",
-        F.explode(F.sequence(F.floor((F.col(axis) - F.col("_r")) / width).cast("bigint"),
-                             F.floor((F.col(axis) + F.col("_r")) / width).cast("bigint")))
-        .alias("_band"))
-    qy = heads.select(F.col(key).alias("_y"), *feats,
-                      F.floor(F.col(axis) / width).cast("bigint").alias("_band"))
-    pairs = qx.join(qy, "_band").where(F.col("_x") != F.col("_y"))
-    pairs = pairs.select("_x", "_y", F.sqrt(_sq_dist(feats)).alias("dist"), "_r") \
-                 .where(F.col("dist") <= F.col("_r"))
-    w = Window.partitionBy("_x").orderBy("dist", "_y")
-    top = pairs.select("_x", "_y", "dist", F.row_number().over(w).alias("nb_rank")) \
-               .where(F.col("nb_rank") <= k)
-    poor_nb = top.select(F.col("_x").alias(key), F.col("_y").alias("nb_key"), "dist", "nb_rank")
-    return rich.unionByName(poor_nb)
-
-
 def smote(df: DataFrame, key: str, features: Sequence[str], label: str, k: int = 5,
           seed: int = SEED) -> DataFrame:
     """Add synthetic minority rows until both classes have the majority's size.

@@ -126,7 +126,7 @@ def test_smote_against_brute_force(spark):
     rows = [(i, *map(float, p), int(y)) for i, (p, y) in enumerate(zip(pts, labels))]
     df = spark.createDataFrame(rows, "row_id long, a double, b double, c double, y int")
     minority = df.where("y = 1")
-    nn = sampling.nearest_neighbours(minority, "row_id", ["a", "b", "c"], 5, probe=2).toPandas()
+    nn = sampling.nearest_neighbours(minority, "row_id", ["a", "b", "c"], 5, per_box=2).toPandas()
     mins = {i: pts[i] for i in range(15)}
     for i in range(15):
         d = sorted((float(np.linalg.norm(mins[i] - mins[j])), j) for j in mins if j != i)
@@ -155,7 +155,7 @@ def test_neighbours_with_heavy_copies(spark):
     pts += [(1.0, 1.0)] * 25  # a vector repeated many times
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(pts)]
     df = spark.createDataFrame(rows, "row_id long, a double, b double")
-    nn = sampling.nearest_neighbours(df, "row_id", ["a", "b"], 5, probe=3).toPandas()
+    nn = sampling.nearest_neighbours(df, "row_id", ["a", "b"], 5, per_box=3).toPandas()
     arr = np.array(pts)
     for i in range(len(pts)):
         d = sorted((float(np.linalg.norm(arr[i] - arr[j])), j) for j in range(len(pts)) if j != i)
