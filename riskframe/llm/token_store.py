@@ -89,7 +89,10 @@ def decode_block(n: int, states: np.ndarray, words: np.ndarray, table: np.ndarra
 def encode_frame(part: int, before: int, doc_ids: list[int | None], texts: list[bytes]) -> bytes:
     """One frame for documents given as little-endian 32-bit ids."""
     ids = np.frombuffer(b"".join(texts), "<u4")
-    symbols, numbers, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counted = np.bincount(ids.astype(np.int64))  # ids stay below the size of a vocabulary
+    symbols = np.flatnonzero(counted)
+    counts = counted[symbols]
+    numbers = (np.cumsum(counted > 0) - 1)[ids] if len(ids) else ids
     table, bits = frequency_table(counts) if len(ids) else (np.zeros(0, np.uint64), 0)
     starts = np.cumsum(table, dtype=np.uint64) - table
     index, data = [], []
