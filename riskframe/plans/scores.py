@@ -15,6 +15,7 @@ from riskframe.functions.text import ntz_literal
 
 from riskframe.operators import calibration, evaluation as ev
 from riskframe.registry import DIABETES
+from riskframe.session import cut_lineage
 from riskframe.sources.tables import Tables
 
 BY = ["disease"]
@@ -64,7 +65,8 @@ def recall_floor_threshold(spark: SparkSession, folder: str, min_recall: float =
 
 
 def compare_thresholds(spark: SparkSession, folder: str, min_recall: float = 0.90) -> DataFrame:
-    return ev.compare_thresholds(threshold_sweep(spark, folder), BY, min_recall)
+    # stored once, because the comparison reads the sweep four times
+    return ev.compare_thresholds(cut_lineage(threshold_sweep(spark, folder)), BY, min_recall)
 
 
 def brier_score(spark: SparkSession, folder: str) -> DataFrame:

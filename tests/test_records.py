@@ -108,3 +108,28 @@ def test_report_sections(spark, sf_small):
         assert sorted(g.position) == list(range(1, len(g) + 1))
     known = t.followups.join(t.patients.selectExpr("id AS patient_id"), "patient_id", "left_semi")
     assert len(fu) == known.count()
+
+
+def test_report_has_a_row_per_measurement(spark):
+    """The patients and their values are made up."""
+    from riskframe.operators.report import patient_report
+    from riskframe.schemas import schema
+
+    def table(name, rows):
+        fields = schema(name).fieldNames()
+        return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], schema(name))
+
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    patients = table("patients", [{"id": i, "name": "A", "age": 40 + i} for i in (1, 2, 3, 4)])
+    assessments = table("assessments", [
+        {"id": 1, "patient_id": 1, "disease": "heart", "features_json": '{"chol": 1}', "created_at": early},
+        {"id": 2, "patient_id": 1, "disease": "diabetes", "glucose": 148.5, "bmi": 0.0, "created_at": late},
+        {"id": 3, "patient_id": 2, "disease": "heart", "features_json": '{"thalach": 150, "chol": "x"}', "created_at": late},
+        {"id": 4, "patient_id": 3, "disease": "liver", "features_json": '{"broken', "created_at": late}])
+    rows = patient_report(patients, assessments, table("followups", [])).where("section = 'measurement'") \
+        .orderBy("patient_id", "position").collect()
+    got = {i: [(r.label, r.value) for r in rows if r.patient_id == i] for i in (1, 2, 3, 4)}
+    assert got[1] == [("Pregnancies", "-"), ("Glucose", "148.5"), ("BloodPressure", "-"),
+                      ("SkinThickness", "-"), ("Insulin", "-"), ("BMI", "0.0"), ("DiabetesPedigree", "-"), ("Age", "41")]
+    assert len(got[2]) == 13 and {k: v for k, v in got[2] if v != "-"} == {"thalach": "150.0"}
+    assert got[3] and all(v == "-" for _, v in got[3]) and not got[4]
