@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import components
-from riskframe.llm.storage import prepare, stored
+from riskframe.llm.storage import likely_rows, prepare, stored
 from riskframe.llm.text_hash import WHITE_SPACE, mix, word_hashes
 
 BAND_ROWS = 6
@@ -229,12 +229,18 @@ def _alike_by_sketch(nodes: DataFrame, similarity: float) -> DataFrame:
 def _alike_by_shingles(docs: DataFrame, nodes: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """The real groups within ``groups``, from the full shingle sets of their texts."""
     totals = groups.join(nodes, "node").groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    members = groups.join(nodes.select("node", "doc_id"), "node").join(totals, "component")
+    members = stored(groups.join(nodes.select("node", "doc_id"), "node").join(totals, "component"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # repeated rows of one document give its set once
         for batch in batches:
             found = list(shingle_sets(batch.column(3), words))
-            same = pa.array([node_of(s) == n for s, n in zip(found, batch.column(1).to_pylist())], pa.bool_())
+            new = []
+            for s, n in zip(found, batch.column(1).to_pylist()):
+                new.append(n not in seen and node_of(s) == n)
+                if new[-1]:
+                    seen.add(n)
+            same = pa.array(new, pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([s.tobytes() for s in found], pa.binary())],
                 ["component", "node", "total", "shingles"]).filter(same)
@@ -242,7 +248,8 @@ def _alike_by_shingles(docs: DataFrame, nodes: DataFrame, groups: DataFrame, wor
     def matcher(rows: pa.StructArray) -> Callable:
         return shingle_matcher(percent, [np.frombuffer(s, np.uint64) for s in rows.field("shingles").to_pylist()])
 
-    full = (members.join(docs.select("doc_id", "text"), "doc_id").select("component", "node", "total", "text")
+    texts = likely_rows(docs.select("doc_id", "text"), "doc_id", members.select("doc_id"))
+    full = (members.join(texts, "doc_id").select("component", "node", "total", "text")
             .mapInArrow(sets, "component long, node long, total long, shingles binary"))
     lists = _in_pairs_of_blocks(full, "component", F.ceil(F.col("total") / SHINGLES_PER_BLOCK), "shingles")
     return components(lists.mapInArrow(_group_edges(matcher), "a long, b long"))

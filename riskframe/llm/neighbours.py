@@ -52,6 +52,9 @@ def _blocks(rows_per_block: int):
 
         def block(size: int) -> pa.RecordBatch:
             ids, values = (np.concatenate(x) for x in zip(*held.pop(size)))
+            rows = np.column_stack([ids.view(np.float64), values])
+            first = np.sort(np.unique(rows.view(f"V{rows.itemsize * rows.shape[1]}").ravel(), return_index=True)[1])
+            ids, values = ids[first], values[first]  # repeated rows would crowd others out of the nearest
             return pa.RecordBatch.from_pylist(
                 [{"size": size, "ids": ids[k:k + rows_per_block].tobytes(), "vectors": values[k:k + rows_per_block].tobytes()}
                  for k in range(0, len(ids), rows_per_block)],

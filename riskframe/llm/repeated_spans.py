@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.storage import prepare, stored
+from riskframe.llm.storage import prepare, split_rows, stored
 from riskframe.llm.text_hash import WHITE_SPACE, Words, range_hashes, word_hashes
 
 MIN_WORDS = 20
@@ -102,15 +102,15 @@ def span_runs(run: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _hash_spans(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for words in word_hashes(batch.column(1), WHITE_SPACE):
                 first, end, hashes = span_runs(words, min_words)
                 starts = np.concatenate([[0], np.cumsum(words.counts)])
                 text = np.searchsorted(starts, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[words.first + text]), pa.array((first - starts[text]).astype(np.int32)),
+                    [pa.array(ids[words.first + text]), pa.array(versions[words.first + text]), pa.array((first - starts[text]).astype(np.int32)),
                      pa.array((end - first).astype(np.int32)), pa.array(hashes.astype(np.int64))],
-                    ["doc_id", "start", "size", "hash"])
+                    ["doc_id", "version", "start", "size", "hash"])
     return run
 
 
@@ -151,21 +151,25 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     cleaned ``text``, ``n_sentences`` before, ``n_removed`` (how many of them lost
     words), and ``first_doc_ids``: the documents that keep the removed passages. A
     document that repeats earlier ones throughout gets an empty text. NULL
-    texts stay NULL. Rows that share a ``doc_id`` are one document and repeat
-    nothing of each other; rows without one are returned as they are.
+    texts stay NULL. Rows that share both ``doc_id`` and text are one document and
+    repeat nothing of each other; different texts under one ``doc_id`` are told
+    apart by a hash. Rows without a ``doc_id`` are returned as they are.
     """
     prepare(docs.sparkSession)
-    runs = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _hash_spans(min_words), "doc_id long, start int, size int, hash long"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    runs = stored(texts.where("doc_id is not null").mapInArrow(
+        _hash_spans(min_words), "doc_id long, version long, start int, size int, hash long"))
     # stored, so that the join reads it through an exchange of its own and Spark can split a frequent hash
-    first = stored(runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+    first = stored(runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start")).alias("first"))
                    .where("n > 1").select("hash", "first"))
     # a run that overlaps its first occurrence leaves that one whole
-    start = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("start", F.col("first.start") + F.col("size"))) \
+    own = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
+    start = F.when(own, F.greatest("start", F.col("first.start") + F.col("size"))) \
         .otherwise(F.col("start"))
-    again = (runs.join(first, "hash").where(F.struct("doc_id", "start") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), (F.col("start") + F.col("size")).alias("end"))).alias("spans"),
+    again = stored(runs.join(first, "hash").where(F.struct("doc_id", "version", "start") != F.col("first"))
+             .groupBy("doc_id", "version").agg(F.collect_set(F.struct(start.alias("start"), (F.col("start") + F.col("size")).alias("end"))).alias("spans"),
                                     F.array_sort(F.collect_set("first.doc_id")).alias("first_doc_ids")))
-    return (docs.select("doc_id", "text").join(again, "doc_id", "left")
-            .select("doc_id", "text", "spans", F.coalesce("first_doc_ids", F.array().cast("array<long>")).alias("first_doc_ids"))
+    touched, others = split_rows(texts, "doc_id", again.select("doc_id").distinct())
+    spans = touched.join(again, ["doc_id", "version"], "left").unionByName(others, allowMissingColumns=True)
+    return (spans.select("doc_id", "text", "spans", F.coalesce("first_doc_ids", F.array().cast("array<long>")).alias("first_doc_ids"))
             .mapInArrow(_remove, "doc_id long, text string, n_sentences int, n_removed int, first_doc_ids array<long>"))

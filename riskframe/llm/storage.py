@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import new_output_path, ship_package
 
 
+#: Where the tables are that were stored on the way to the result of ``stored_alone``.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """Write ``df`` as Parquet into the shared folder and read it back.
 
@@ -16,12 +28,30 @@ def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_output_path(spark, "llm")
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def likely_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and few others; none is moved to find them.
+def stored_alone(make: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``make`` returns, then delete the tables that it stored on the way there."""
+    made: list[str] = []
+    outer = _on_the_way.set(made)
+    try:
+        df = make()
+    finally:
+        _on_the_way.reset(outer)
+    out = stored(df)
+    for path in made:
+        _delete(df.sparkSession, path)
+    return out
+
+
+def split_rows(df: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, with few others, and all other rows.
+
+    No row is moved to tell them apart. NULL is a key like any other.
 
     A bitmap with about 16 bits for each wanted value goes to all executors,
     32 MB at most. Beyond 16 million values it lets more other rows pass.
@@ -31,12 +61,20 @@ def likely_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     def place(column: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(column), F.lit(bits))
 
-    maps = wanted.select(place(wanted[0]).alias("_at")).groupBy(F.floor(F.col("_at") / 32_768).alias("_map")).agg(
-        F.bitmap_construct_agg(F.col("_at") % 32_768).alias("_bits"))
+    # stored, because both parts read it, and so that callers can join ``wanted`` to them
+    maps = stored(wanted.select(place(wanted[0]).alias("_at")).groupBy(F.floor(F.col("_at") / 32_768).alias("_map")).agg(
+        F.bitmap_construct_agg(F.col("_at") % 32_768).alias("_bits")))
     at = place(df[key]) % 32_768
     byte = F.conv(F.hex(F.substring(maps["_bits"], F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return df.join(F.broadcast(maps), F.floor(place(df[key]) / 32_768) == maps["_map"]).where(
-        F.getbit(byte, (at % 8).cast("int")) == 1).select(*[df[c] for c in df.columns])
+    marked = df.join(F.broadcast(maps), F.floor(place(df[key]) / 32_768) == maps["_map"], "left")
+    likely = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    columns = [df[c] for c in df.columns]
+    return marked.where(likely).select(*columns), marked.where(~likely).select(*columns)
+
+
+def likely_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The first part of ``split_rows``."""
+    return split_rows(df, key, wanted)[0]
 
 
 class Rewritten:
@@ -50,8 +88,7 @@ class Rewritten:
         self._path = new_output_path(spark, "llm")
         df.write.option("compression", "zstd").parquet(self._path)
         if before:
-            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
-            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+            _delete(spark, before)
         return spark.read.schema(df.schema).parquet(self._path)
 
 

@@ -150,6 +150,14 @@ def test_repeated_passages_stay_once(spark):
     assert (got[7].text, got[8].text, got[9].text) == (None, "", "Yes. No.")
 
 
+def test_other_texts_under_one_id_keep_their_words(spark):
+    rng = random.Random(5)
+    shared, other = (" ".join(" ".join(words(rng, 10, 10**9)) + "." for _ in range(6)) for _ in range(2))
+    rows = [(1, shared), (5, shared), (5, other), (5, other), (None, shared)]
+    got = sorted((r.doc_id or 0, r.text) for r in remove_repeated_spans(documents(spark, rows)).collect())
+    assert got == sorted([(1, shared), (5, ""), (5, other), (5, other), (0, shared)])
+
+
 def test_any_long_passage_is_found(spark):
     rng = random.Random(8)
     texts = {}
@@ -327,6 +335,15 @@ def test_nearest_vectors(spark):
     assert found[2200] == [2251] and not {2000, 2050, 2100, 2150} & set(found)
 
 
+def test_repeated_rows_crowd_no_neighbour_out(spark):
+    x = np.random.default_rng(12).standard_normal((40, 8))
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(x)] + [(7, x[7].tolist(), "x")] * 200 + [(0, x[0].tolist(), "x")] * 200
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, size string").coalesce(1)
+    got = [r.vec_id for r in nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert got == (np.argsort(-(unit[1:] @ unit[0]))[:5] + 1).tolist()
+
+
 def test_empty_tables(spark, byte_file, word_file):
     docs = documents(spark, {1: "a"}).where("doc_id is null")
     items = spark.createDataFrame([], "item_id long, text string")

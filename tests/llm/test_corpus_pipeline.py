@@ -24,3 +24,18 @@ def test_one_row_of_each_group_stays(spark):
     got = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [(3, one), (5, other), (None, "k l m n o p"), (7, None), (7, None)], key=str)
+
+
+def test_contaminated_rows_go_whatever_their_id(spark, odd_dir):
+    items = spark.read.parquet(f"{odd_dir}/benchmark.parquet").where("length(text) > 100").select("text").first().text
+    rows = [(1, items, 0), (1, "a clean text", 1), (None, items, 2), (None, "another clean text", 3), (2, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    got = corpus_pipeline.drop_benchmark_texts(spark, docs, odd_dir)
+    assert got.columns == docs.columns and sorted(r._row for r in got.collect()) == [1, 3, 4]
+
+
+def test_stages_take_empty_tables(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").where("doc_id < 0 and doc_id > 0")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, odd_dir))
+        assert docs.isEmpty()
