@@ -11,14 +11,16 @@ from riskframe.llm.masking import mask_live_secrets
 from riskframe.llm.near_dups import near_duplicates
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.quality import fit_quality, quality_of
-from riskframe.llm.storage import stored
+from riskframe.llm.storage import split_rows, stored, stored_alone
 from riskframe.sources.tables import read_table
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``removed``; rows that have none stay."""
-    gone = stored(removed.select(F.col("doc_id").alias("removed_id")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["removed_id"], "left_anti")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that only rows of equal ``doc_id`` and text share, and the key's name."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")), name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,20 +32,33 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of rows that share at least 80 % of their five-word shingles, keep one: that with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` count as the largest. Ids may repeat, so rows are told apart by a key of their own.
+    Rows without a ``doc_id`` count as the largest. Ids may repeat with other texts, so rows are told apart by both.
     """
-    # stored, because the keys depend on how the rows are read
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    ids = keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = stored(ids.groupBy("component_id").agg(first.alias("first")).select("first._row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    keyed, key = _keyed(docs)
+
+    def groups() -> DataFrame:
+        ids = keyed.groupBy(F.col(key).alias("row")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+        return ids.join(found.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row")
+
+    placed = stored_alone(groups)
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    gone = stored(placed.join(first.select("first.row"), "row", "left_anti").select("row"))
+    touched, others = split_rows(keyed, key, gone.union(placed.where("n > 1").select("row")))
+    left = touched.join(gone, touched[key] == gone["row"], "left_anti")
+    # texts without words are no copies of each other, so each gets a key of its own
+    own = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col(key)).otherwise(F.monotonically_increasing_id())
+    return left.withColumn(key, own).dropDuplicates([key]).union(others).select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up at least a twentieth."""
-    return _without(docs, contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
+    keyed, key = _keyed(docs)
+    rows = keyed.select(F.col(key).alias("doc_id"), "text")
+    gone = stored_alone(lambda: contamination(rows, read_table(spark, folder, "benchmark"))
+                        .where("contaminated").select(F.col("doc_id").alias("row")).distinct())
+    touched, others = split_rows(keyed, key, gone)
+    return touched.join(gone, touched[key] == gone["row"], "left_anti").union(others).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
