@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from riskframe.session import cut_lineage
 
 
+#: Sums of the same loss may differ by this share of it, by the order in which rows are added.
+LOSS_NOISE = 1e-11
+
+
 def platt_targets(n_pos: int, n_neg: int) -> tuple[float, float]:
     """Smoothed targets for positives and negatives (Platt, 1999)."""
     return (n_pos + 1.0) / (n_pos + 2.0), 1.0 / (n_neg + 2.0)
@@ -68,7 +72,7 @@ def calibrate_platt(df: DataFrame, by: Sequence[str], label: str = "label",
         for r in stats:
             k = tuple(r[c] for c in by)
             st = state[k]
-            if r["loss"] > st["loss"] + 1e-12 and "prev" in st:
+            if r["loss"] > st["loss"] + LOSS_NOISE * (1 + abs(st["loss"])) and "prev" in st:
                 # the last step overshot: go back half way
                 pa, pb = st["prev"]
                 st["a"], st["b"] = (st["a"] + pa) / 2, (st["b"] + pb) / 2

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import calibration, evaluation as ev
 from riskframe.plans import scores as jobs
@@ -89,6 +90,17 @@ def _platt_by_newton(s, y):
     return a, b
 
 
+def test_platt_settles_when_the_loss_is_large(spark):
+    """A loss in the ten thousands is only known up to rounding, which is no sign of a step too far."""
+    part = F.pmod(F.xxhash64("id"), F.lit(99_991)) / 99_991
+    df = spark.range(20_000).select(part.alias("score"), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(7)) < 2).cast("int").alias("label"))
+    fit = calibration.calibrate_platt(df, []).first()
+    at = calibration.apply_platt(F.col("score"), fit["a"], fit["b"])
+    target = F.when(F.col("label") == 1, (fit["n_pos"] + 1) / (fit["n_pos"] + 2)).otherwise(1 / (fit["n_neg"] + 2))
+    slope = df.agg(F.avg(target - at), F.avg((target - at) * F.col("score"))).first()
+    assert max(map(abs, slope)) < 1e-9
+
+
 def test_platt_matches_reference_optimiser(spark):
     rng = np.random.default_rng(7)
     s = np.round(rng.random(300), 3)
