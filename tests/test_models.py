@@ -87,6 +87,19 @@ def test_shap_matches_brute_force(small_model):
             assert math.isclose(total, phi[row, i], abs_tol=1e-9)
 
 
+def test_leaves_that_test_the_same_features_share_a_table(small_model, monkeypatch):
+    nodes, table, probs, model = small_model
+    x = probs[FEATS].to_numpy(float).copy()
+    x[:5, 1] = np.nan
+    x[5, 1] = np.inf
+    leaves = [tuple(sorted(leaf.features)) for tree in table.trees for leaf in tree]
+    assert not table.single and set(table.sums) == set(leaves) and len(table.sums) < len(leaves)
+    monkeypatch.setattr(explain, "MOST_CELLS", 0)
+    one_by_one = explain.build_tree_table(nodes, model.treeWeights, len(FEATS))
+    assert len(one_by_one.single) == len(leaves)
+    assert np.allclose(explain.shap_matrix(table, x), explain.shap_matrix(one_by_one, x), rtol=0, atol=1e-12)
+
+
 def test_unused_feature_has_zero_shap(spark):
     df = spark.createDataFrame([(float(i % 7), float(i % 3), float(i % 2)) for i in range(60)],
                                "a double, b double, label double")
