@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import explain, scoring
 from riskframe.plans import models as jobs
-from riskframe.plans.training import KEY, LABEL, BoostPreset
+from riskframe.plans.training import KEY, LABEL, BoostPreset, fit_tasks
 from riskframe.registry import DIABETES
 
 FEATS = DIABETES.feature_names
@@ -100,6 +100,10 @@ def test_leaves_that_test_the_same_features_share_a_table(small_model, monkeypat
     assert np.allclose(explain.shap_matrix(table, x), explain.shap_matrix(one_by_one, x), rtol=0, atol=1e-12)
 
 
+def test_tasks_of_a_fit_do_not_outnumber_the_cores():
+    assert [fit_tasks(rows, 12) for rows in (0, 50_000, 7_000_000, 30_000_000)] == [1, 3, 12, 30]
+
+
 def test_unused_feature_has_zero_shap(spark):
     df = spark.createDataFrame([(float(i % 7), float(i % 3), float(i % 2)) for i in range(60)],
                                "a double, b double, label double")
