@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from riskframe.operators import features as feat, monitoring, profiling, sampling
+from riskframe.operators import features as feat, monitoring, ordering, profiling, sampling
 from riskframe.plans import cohorts as jobs
 from riskframe.plans import cohorts_sql as sql
 from tests.oracle import check_against_sql, duck
@@ -182,6 +182,13 @@ def test_quantiles_rank_error(spark, sf_medium):
             <= 0.01 * len(vals) + 1e-9
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 8, 100])
+def test_slice_is_the_number_of_cuts_below(spark, n):
+    df = spark.range(-3, 2 * n + 3).select(F.struct(F.when(F.col("id") > -3, F.col("id")).alias("a"), F.lit("x").alias("b")).alias("k"))
+    found = df.select("k.a", ordering._slice_expr(F.col("k"), df.schema["k"].dataType, [(2 * i, "x") for i in range(n)]).alias("s"))
+    assert all(r.s == (0 if r.a is None else sum(2 * i < r.a for i in range(n))) for r in found.collect())
+
+
 def test_running_totals_across_slices(spark, monkeypatch):
     from riskframe.operators import ordering
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
