@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -16,6 +18,7 @@ from riskframe.llm.periodic_runs import find_runs, periodic_runs
 from riskframe.llm.set_join import join_similar, linking_edges, part_keys
 from riskframe.llm.storage import likely_rows
 from riskframe.llm.vector_codes import fit_codes, reassign, squared_distances
+from riskframe.session import shared_dir
 
 
 def runs_by_force(w: list) -> list[tuple[int, int, int]]:
@@ -196,6 +199,26 @@ def test_joined_documents_equal_all_pairs(spark, monkeypatch, block):
     assert got == documents_by_force(texts, 3, 90)
 
 
+def test_a_join_leaves_no_keys_and_no_shuffle_files_behind(spark):
+    def keys() -> set[str]:
+        tables = glob.glob(f"{shared_dir(spark)}/llm/*")
+        return {t for t in tables if "keys" in spark.read.parquet(t).columns}
+
+    def shuffled() -> int:
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum("shuffle_" in blocks.apply(i).getName() for i in range(blocks.size()))
+
+    before, files = keys(), shuffled()
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.sequence(F.col("id") % 7, F.lit(40))).alias("text"))
+    joined = join_similar(docs, words=3, percent=90)
+    for _ in range(50):  # Spark deletes them shortly after each query
+        if shuffled() <= files:
+            break
+        time.sleep(0.2)
+    assert keys() == before and shuffled() <= files
+    assert joined.count() == 60
+
+
 def test_joined_documents_with_repeated_rows_and_missing_ids(spark):
     one, other = "a b c d e f g", "q r s t u v w x y"
     docs = spark.createDataFrame([(5, one), (5, one), (3, one), (None, one), (7, other), (3, other)], "doc_id long, text string")
