@@ -6,6 +6,8 @@ import itertools
 import math
 import os
 import tempfile
+import time
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import explain, scoring
 from riskframe.plans import models as jobs
-from riskframe.plans.training import KEY, LABEL, BoostPreset, fit_tasks
+from riskframe.plans.training import KEY, LABEL, BoostPreset, fit_tasks, fit_trees, run_parallel
 from riskframe.registry import DIABETES
+from riskframe.session import ship_package
 
 FEATS = DIABETES.feature_names
 
@@ -104,6 +107,25 @@ def test_tasks_of_a_fit_do_not_outnumber_the_cores():
     assert [fit_tasks(rows, 12) for rows in (0, 50_000, 7_000_000, 30_000_000)] == [1, 3, 12, 30]
 
 
+def test_fits_at_the_same_time_share_the_cores(spark, monkeypatch):
+    assert [fit_tasks(rows, 12, 6) for rows in (100_000, 500_000, 7_000_000, 30_000_000)] == [1, 5, 12, 30]
+    monkeypatch.setattr("riskframe.plans.training.ROWS_PER_TASK", 100)
+    sizes = []
+    monkeypatch.setattr(BoostPreset, "classifier", lambda *_: type("Fit", (), {"fit": lambda _, rows: sizes.append(rows.rdd.getNumPartitions())})())
+    rows = spark.range(400).selectExpr("cast(id as double) a", f"cast(id % 2 as int) {LABEL}")
+    cores = spark.sparkContext.defaultParallelism
+    fit_trees(rows, ["a"], BoostPreset(1, 0.1, 2), None)
+    run_parallel([lambda: fit_trees(rows, ["a"], BoostPreset(1, 0.1, 2), None)] * 4)
+    assert sizes == [min(4, cores), 1, 1, 1, 1]
+
+
+def test_threads_ship_the_package_once():
+    shipped = []
+    context = SimpleNamespace(addPyFile=lambda path: (time.sleep(0.2), shipped.append(path)))
+    run_parallel([lambda: ship_package(SimpleNamespace(sparkContext=context))] * 4)
+    assert len(shipped) == 1
+
+
 def test_unused_feature_has_zero_shap(spark):
     df = spark.createDataFrame([(float(i % 7), float(i % 3), float(i % 2)) for i in range(60)],
                                "a double, b double, label double")
