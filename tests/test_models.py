@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import explain, scoring
 from riskframe.plans import models as jobs
-from riskframe.plans.training import KEY, LABEL, BoostPreset, fit_tasks, fit_trees, run_parallel
+from riskframe.plans.training import KEY, LABEL, BoostPreset, fit_tasks, fit_trees, prepare_split, run_parallel
 from riskframe.registry import DIABETES
 from riskframe.session import ship_package
 
@@ -119,6 +119,21 @@ def test_fits_at_the_same_time_share_the_cores(spark, monkeypatch):
     assert sizes == [min(4, cores), 1, 1, 1, 1]
 
 
+def test_preparing_a_split_makes_its_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def measured(i):
+        made.add(1)
+        return float(i % 7)
+
+    split = spark.range(400).select(F.col("id").alias(KEY), measured("id").alias("a"), (F.col("id") % 2).cast("int").alias(LABEL),
+                                    F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"))
+    ps = prepare_split(split, ["a"], ["a"], split=split)
+    assert (ps.n_train, ps.n_test, made.value) == (320, 80, 400)
+    ps.release()
+
+
 def test_threads_ship_the_package_once():
     shipped = []
     context = SimpleNamespace(addPyFile=lambda path: (time.sleep(0.2), shipped.append(path)))
