@@ -63,3 +63,15 @@ def test_one_class_gives_single_leaves(rows):
 def test_missing_measurements_are_refused(rows):
     with pytest.raises(Exception, match="features must be finite"):
         PRESET.classifier().fit(rows.drop("weight").withColumn("d", F.when(F.col("d") > 5, F.col("d"))))
+
+
+def test_joint_bins_give_each_feature_its_own_sums():
+    draw = np.random.default_rng(1)
+    growth = boosting.Growth(1, 2, 0.1, 1, 4, 4, 1.0, 8, 1)
+    n = 4 * growth.bins ** 3
+    assert boosting.features_at_once(n, growth.bins) == 3
+    block = boosting.Block(0, draw.integers(0, 8, (4, n)).astype(np.uint8), draw.choice([-1, 1], n).astype(np.int8), draw.random(n), np.zeros(n))
+    sums = boosting.level_sums(block, boosting.Tree.empty(2, 0.1), 0, 0, growth)
+    for f, bins in enumerate(block.bins):
+        for got, of_rows in zip(sums[:, f, 0], (None, block.weight, block.weight * block.label)):
+            assert np.allclose(got, np.bincount(bins, of_rows, 8))
